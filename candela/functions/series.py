@@ -132,18 +132,20 @@ def running(
     how: str = "sum",
     pos: str = "bar_no",
     part: str = PART,
+    exclusive: bool = False,
 ) -> DataFrame:
     """Fold ``value`` along each series into ``out`` without a whole-series window.
 
     ``df`` holds one row per position with ``part`` = its chunk. ``how`` is
     ``sum``, ``product``, ``max`` or ``last`` (last non-null so far), or
     ``next_min`` (smallest value at this row or any later one). The result
-    is null where nothing has been seen yet (``sum`` of nothing is 0).
+    is null where nothing has been seen yet (``sum`` of nothing is 0). With
+    ``exclusive`` the current row is left out of its own fold.
     """
     keys = list(keys)
     forward = how != "next_min"
     w = Window.partitionBy(*keys, part).orderBy(F.col(pos) if forward else F.col(pos).desc())
-    w = w.rowsBetween(Window.unboundedPreceding, 0)
+    w = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     local = df.withColumn("_loc", _LOCAL[how](F.col(value)).over(w))
     if how == "last":
         total = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(pos)))

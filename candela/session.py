@@ -8,10 +8,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "candela") -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, adaptive execution, no UI."""
+def build_session(
+    master: str = "local[8]",
+    shuffle_partitions: int = 8,
+    app: str = "candela",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC clock, adaptive execution, no UI.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the shared folder for
+    checkpoints and written work tables; on a cluster it must be a path all
+    executors reach.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,11 +45,14 @@ def work_root(spark: SparkSession) -> str:
     a folder under the warehouse directory is registered as the checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if not root and current:
+        # The RDD checkpoint dir gets a random sub-folder; its parent is the shared root.
+        root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_candela_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        root = warehouse.rstrip("/") + "/_candela_work"
+    if current is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
