@@ -10,10 +10,11 @@ follows from set operations:
   so each candidate meets at most a few hundred rows whatever the holding
   time, and a hot series is spread over many join keys.
 * ``taken_trades``: one position at a time. A candidate is taken when it is
-  the first candidate after the exit of the previous taken trade. Each
-  candidate links to the candidate that would follow it; the taken chain is
-  the path from the first candidate, found by pointer doubling in
-  ``log2(candidates)`` rounds of joins (each round checkpointed).
+  the first candidate after the exit of the previous taken trade. Runs with
+  a bounded number of candidates are scanned in order in one task; beyond
+  that bound each candidate links to the candidate that would follow it and
+  the taken chain, the path from the first candidate, is found by pointer
+  doubling in ``log2(candidates)`` rounds of joins.
 * ``size_trades``: the balance compounds as ``initial * prod(1 + f * R)``,
   a running product over the taken trades.
 
@@ -126,18 +127,29 @@ def first_exit(
         .agg(F.min(F.struct("_lvl", "_id")).alias("_h"))
         .select(*cand_cols, F.col("_h._lvl").alias("_lvl"), F.col("_h._id").alias("_id"))
     )
+    # Descend one level per step. Rows already at a bar (level 0) find no
+    # child and pass through the left join unchanged.
     cur = hits
     for _ in range(top):
-        done = cur.where(F.col("_lvl") == 0)
-        down = (
-            cur.where(F.col("_lvl") > 0)
-            .select(*cand_cols, (F.col("_lvl") - 1).alias("_lvl"), F.col("_id").alias("_par"))
-            .join(tree, [*keys, "_lvl", "_par"])
-            .where(_crossing())
-            .groupBy(*cand_cols, "_lvl")
-            .agg(F.min("_id").alias("_id"))
+        child = tree.select(
+            *keys,
+            (F.col("_lvl") + 1).alias("_lvl"),
+            F.col("_par").alias("_id"),
+            F.col("_id").alias("_cid"),
+            "_mn",
+            "_mx",
+        )
+        j = cur.join(child, [*keys, "_lvl", "_id"], "left")
+        cid = F.when(_crossing(), F.col("_cid"))
+        cur = (
+            j.groupBy(*cand_cols, "_lvl", "_id")
+            .agg(F.min(cid).alias("_cid"))
+            .select(
+                *cand_cols,
+                F.greatest(F.col("_lvl") - 1, F.lit(0)).alias("_lvl"),
+                F.when(F.col("_lvl") == 0, F.col("_id")).otherwise(F.col("_cid")).alias("_id"),
+            )
         )
-        cur = done.unionByName(down)
     exit_bars = bars.select(
         *keys,
         F.col("bar_no").alias("_x"),
@@ -163,7 +175,8 @@ def next_candidate(sig: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running(marked, keys, "_c", "_nc", "next_min").select(*keys, "bar_no", "_nc")
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -174,25 +187,73 @@ def chain_from_first(links: DataFrame, run_keys: Sequence[str], node: str = "_e"
     Pointer doubling: jump tables ``J_k = J_{k-1} o J_{k-1}`` hold the node
     ``2**k`` steps ahead; the path is then grown from its start by adding,
     for k from high to low, the ``2**k``-step successors of every node found
-    so far. Rounds are ``log2`` of the longest run, and every table is
-    checkpointed so the plan stays short and survives executor loss.
+    so far. Rounds are ``log2`` of the longest run; every table is
+    checkpointed to the shared folder, which keeps plans short and lets a
+    lost executor's work be read back instead of recomputed.
     """
     run_keys = list(run_keys)
-    links = _checkpoint(links.select(*run_keys, node, nxt))
+    links = checkpoint(links.select(*run_keys, node, nxt))
     longest = links.groupBy(*run_keys).count().agg(F.max("count")).first()[0] or 0
     rounds = int(longest).bit_length()
     jumps = [links.where(F.col(nxt).isNotNull())]
     for _ in range(1, rounds):
         a = jumps[-1]
         b = a.select(*run_keys, F.col(node).alias(nxt), F.col(nxt).alias("_n2"))
-        jumps.append(_checkpoint(a.join(b, [*run_keys, nxt]).select(*run_keys, node, F.col("_n2").alias(nxt))))
+        jumps.append(checkpoint(a.join(b, [*run_keys, nxt]).select(*run_keys, node, F.col("_n2").alias(nxt))))
     path = links.groupBy(*run_keys).agg(F.min(node).alias(node))
     for k in reversed(range(rounds)):
         step = path.join(jumps[k], [*run_keys, node]).select(*run_keys, F.col(nxt).alias(node))
-        path = _checkpoint(path.unionByName(step))
+        path = checkpoint(path.unionByName(step))
     return path
 
 
+# Runs with at most this many candidates pick their trades in one task.
+GREEDY_MAX_CANDIDATES = 50_000
+
+
+def _greedy(pdf):
+    """One run's candidates in entry order: keep each that starts after the last kept exit."""
+    import pandas as pd
+
+    pdf = pdf.sort_values("_e")
+    keep = []
+    last = None
+    for e, x in zip(pdf["_e"].to_numpy(), pdf["_x"].to_numpy()):
+        if last is None or e > last:
+            keep.append(True)
+            if pd.isna(x):
+                keep.extend([False] * (len(pdf) - len(keep)))
+                break
+            last = x
+        else:
+            keep.append(False)
+    return pdf[keep]
+
+
+def pick_trades(links: DataFrame, run_keys: Sequence[str], max_greedy: int = GREEDY_MAX_CANDIDATES) -> DataFrame:
+    """Entry bars of the trades taken per run, one position at a time.
+
+    ``links`` holds one row per candidate with its entry ``_e``, exit ``_x``
+    and the next candidate ``_nxt`` after that exit. Runs of at most
+    ``max_greedy`` candidates are scanned in order inside one task
+    (``applyInPandas``, a bounded group); larger runs follow the pointer-
+    doubling path, which spreads any run over the whole cluster.
+    """
+    run_keys = list(run_keys)
+    links = checkpoint(links.select(*run_keys, "_e", "_x", "_nxt"))
+    sizes = links.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_n"))
+    longest = sizes.agg(F.max("_n")).first()[0] or 0
+    schema = links.select(*run_keys, "_e", "_x").schema
+    small = links.select(*run_keys, "_e", "_x")
+    if longest > max_greedy:
+        small = small.join(sizes.where(F.col("_n") <= max_greedy).drop("_n"), run_keys, "left_semi")
+    picked = small.groupBy(*run_keys).applyInPandas(_greedy, schema).select(*run_keys, "_e")
+    if longest > max_greedy:
+        big = links.join(sizes.where(F.col("_n") > max_greedy).drop("_n"), run_keys, "left_semi")
+        picked = picked.unionByName(chain_from_first(big, run_keys))
+    return picked
+
+
 def taken_trades(
     exits: DataFrame,
     sig: DataFrame,
@@ -203,11 +264,11 @@ def taken_trades(
     """Candidates actually traded with one position at a time, numbered ``seq`` per run."""
     keys, run_keys = list(keys), list(run_keys)
     nc = next_candidate(sig, keys).withColumnRenamed("bar_no", "_after")
-    links = exits.select(*run_keys, "_e", (F.col("_x") + 1).alias("_after")).join(
+    links = exits.select(*run_keys, "_e", "_x", (F.col("_x") + 1).alias("_after")).join(
         nc, [*keys, "_after"], "left"
     )
-    links = links.select(*run_keys, "_e", F.col("_nc").alias("_nxt"))
-    path = chain_from_first(links, run_keys)
+    links = links.select(*run_keys, "_e", "_x", F.col("_nc").alias("_nxt"))
+    path = pick_trades(links, run_keys)
     taken = exits.join(path, [*run_keys, "_e"], "left_semi")
     return number_rows(taken, run_keys, ["_e"], chunk_of(F.col("_e"), chunk_rows), out="_seq").withColumn(
         "seq", F.col("_seq").cast("int")

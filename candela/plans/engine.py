@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.config import ADX_THRESHOLD, DEFAULT_RISK, PERIODS_PER_YEAR, SERIES, IndicatorPeriods
+from candela.functions.series import PART
 from candela.operators.indicators import Layout, enrich
 from candela.operators.metrics import performance, score, trade_aggregates
 from candela.operators.signals import with_signal
@@ -26,11 +27,15 @@ from candela.operators.trades import (
     SIZING,
     bracket_levels,
     candidates,
+    checkpoint,
     first_exit,
     size_trades,
     taken_trades,
 )
 
+# Columns that name a parameter combination when runs come as a table.
+RUN_IDS = ("grid_id", "combo_id")
+
 # Grids up to this many combinations are broadcast to every task.
 BROADCAST_RUNS = 100_000
 
@@ -87,11 +92,17 @@ def run_engine(
 ) -> Backtest:
     """Trades and metrics of every run over signal bars ``sig``.
 
-    ``runs`` is a mapping of constants, or a DataFrame with ``combo_id`` and
-    the four parameter columns, with or without the series ``keys``.
+    ``runs`` is a mapping of constants, or a DataFrame with ``combo_id``
+    (and optionally ``grid_id``) and the four parameter columns, with or
+    without the series ``keys``.
     """
     keys = list(keys)
     table, consts = _runs_table(runs)
+    # The signal table feeds candidates, the exit search, the candidate index
+    # and the bar counts; writing it once keeps each of those from re-running
+    # the indicator job and keeps the plans short.
+    keep = [*keys, "bar_no", PART, "open_time", "close", "atr", "signal"]
+    sig = checkpoint(sig.select(*keep))
     base = candidates(sig, keys)
     series = series_bars(sig, keys)
     if table is None:
@@ -114,8 +125,9 @@ def run_engine(
         sized_in = taken.withColumns({c: lit[c] for c in SIZING})
         run_rows = series.withColumns({c: lit[c] for c in (*BRACKET, *SIZING)})
     else:
-        rr = [*rk, "combo_id", *SIZING]
-        cols = [*(keys if keyed else []), "combo_id", *BRACKET, *SIZING]
+        ids = [c for c in RUN_IDS if c in table.columns]
+        rr = [*rk, *ids, *SIZING]
+        cols = [*(keys if keyed else []), *ids, *BRACKET, *SIZING]
         t = table.select(*cols)
         on = [*(keys if keyed else []), *BRACKET]
         small = not keyed and table.count() <= BROADCAST_RUNS

@@ -13,6 +13,7 @@ def build_session(
     shuffle_partitions: int = 8,
     app: str = "candela",
     checkpoint_dir: str | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, adaptive execution, no UI.
 
@@ -25,6 +26,7 @@ def build_session(
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
         builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
