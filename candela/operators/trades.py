@@ -158,6 +158,8 @@ def first_exit(
     )
     found = cur.select(*run_keys, "_e", (F.col("_id") + 1).alias("_x")).join(exit_bars, [*keys, "_x"])
     out = cands.join(found, [*run_keys, "_e"], "left")
+    if "_dir" not in out.columns:
+        return out
     d = F.col("_dir")
     stop_hit = F.when(d == 1, F.col("exit_price") <= F.col("stop_loss")).otherwise(
         F.col("exit_price") >= F.col("stop_loss")
