@@ -104,17 +104,18 @@ def pnl_histogram(ledger: DataFrame, keys: Sequence[str], bins: int = 50) -> Dat
     is collected anywhere.
     """
     keys = list(keys)
-    bounds = ledger.groupBy(*keys).agg(F.min("pnl").alias("_lo"), F.max("pnl").alias("_hi"))
-    lo, hi = F.col("_lo"), F.col("_hi")
+    ledger = ledger.select(*keys, "pnl")
+    bounds = ledger.groupBy(*keys).agg(F.min("pnl").alias("_plo"), F.max("pnl").alias("_phi"))
+    lo, hi = F.col("_plo"), F.col("_phi")
     width = (hi - lo) / bins
     nb = F.when(hi > lo, F.lit(bins)).otherwise(F.lit(1))
-    grid = bounds.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(1), nb)).alias("bin")).select(
+    grid = bounds.select(*keys, "_plo", "_phi", F.explode(F.sequence(F.lit(1), nb)).alias("bin")).select(
         *keys,
         F.col("bin").cast("int").alias("bin"),
         F.when(hi > lo, lo + (F.col("bin") - 1) * width).otherwise(lo).alias("bin_low"),
         F.when(hi > lo, F.when(F.col("bin") == bins, hi).otherwise(lo + F.col("bin") * width)).otherwise(lo).alias("bin_high"),
     )
-    b = F.when(F.col("_hi") > F.col("_lo"), F.least(F.floor((F.col("pnl") - lo) / width) + 1, F.lit(bins))).otherwise(F.lit(1))
+    b = F.when(hi > lo, F.least(F.floor((F.col("pnl") - lo) / width) + 1, F.lit(bins))).otherwise(F.lit(1))
     counts = (
         ledger.join(bounds, keys)
         .groupBy(*keys, b.cast("int").alias("bin"))
