@@ -262,3 +262,56 @@ def latest_signals(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("_l")
     )
     return last.select(*SERIES, "_l.*")
+
+
+# Reference SQL (DuckDB, over ``kline_pages``) for window jobs: each wraps the bar table in a CTE.
+def _over_bars(select: str) -> str:
+    body = klines.BARS_FROM_PAGES_SQL.strip()
+    return f"SELECT * FROM ({select}) AS q".replace("FROM bars", f"FROM ({body}) AS bars")
+
+
+BARS_LATEST_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time, CAST(rank AS INTEGER) AS rank, open, high, low, close, volume
+    FROM (SELECT *, row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time DESC) AS rank FROM bars) AS r
+    WHERE rank <= 100"""
+)
+
+DONCHIAN_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time,
+      CASE WHEN n >= 20 THEN hh END AS donchian_high, CASE WHEN n >= 20 THEN ll END AS donchian_low,
+      CASE WHEN n >= 20 THEN (hh + ll) / 2 END AS donchian_middle
+    FROM (SELECT *, row_number() OVER w AS n,
+            max(high) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS hh,
+            min(low) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ll
+          FROM bars WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY open_time)) AS x"""
+)
+
+SMA_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time,
+      CASE WHEN n >= 20 THEN a20 END AS sma20, CASE WHEN n >= 50 THEN a50 END AS sma50,
+      CASE WHEN n >= 200 THEN a200 END AS sma200
+    FROM (SELECT *, row_number() OVER w AS n,
+            avg(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS a20,
+            avg(close) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS a50,
+            avg(close) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS a200
+          FROM bars WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY open_time)) AS x"""
+)
+
+OBV_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time,
+      sum(CASE WHEN close < pc THEN -volume ELSE volume END)
+        OVER (PARTITION BY symbol, "interval" ORDER BY open_time ROWS UNBOUNDED PRECEDING) AS obv
+    FROM (SELECT *, lag(close) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS pc FROM bars) AS x"""
+)
+
+BAR_ANOMALIES_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time, problems FROM (
+      SELECT symbol, "interval", open_time, list_filter([
+        CASE WHEN high < open OR high < close THEN 'high_below_body' END,
+        CASE WHEN low > open OR low > close THEN 'low_above_body' END,
+        CASE WHEN high < low THEN 'high_below_low' END,
+        CASE WHEN volume < 0 THEN 'negative_volume' END,
+        CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price' END
+      ], lambda x: x IS NOT NULL) AS problems FROM bars) AS p
+    WHERE len(problems) > 0"""
+)

@@ -153,3 +153,63 @@ def revisions(pages: DataFrame) -> DataFrame:
 
 def series_window(keys) -> Window:
     return Window.partitionBy(*keys).orderBy("open_time")
+
+
+# Reference SQL (DuckDB, over a table named ``kline_pages``) stating what the page jobs return.
+# The elements of usable pages with their judged problem (null for a good element).
+_KLINE_ELEMENTS = r"""
+WITH usable AS (
+  SELECT page_id, symbol, "interval", landed_at, CAST(payload AS JSON) AS doc
+  FROM kline_pages
+  WHERE CASE WHEN json_valid(payload) THEN json_type(CAST(payload AS JSON)) = 'ARRAY' ELSE false END
+), elems AS (
+  SELECT page_id, symbol, "interval", landed_at,
+         unnest(generate_series(1, CAST(json_array_length(doc) AS BIGINT))) AS pos,
+         unnest(json_extract(doc, '$[*]')) AS elem
+  FROM usable
+), judged AS (
+  SELECT *,
+    CASE
+      WHEN json_type(elem) <> 'ARRAY' OR json_array_length(elem) <> 12 THEN 'shape'
+      WHEN coalesce(NOT regexp_full_match(json_extract_string(elem, '$[0]'), '\s*-?\d+\s*'), true)
+        OR coalesce(NOT regexp_full_match(json_extract_string(elem, '$[1]'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'), true)
+        OR coalesce(NOT regexp_full_match(json_extract_string(elem, '$[2]'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'), true)
+        OR coalesce(NOT regexp_full_match(json_extract_string(elem, '$[3]'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'), true)
+        OR coalesce(NOT regexp_full_match(json_extract_string(elem, '$[4]'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'), true)
+        OR coalesce(NOT regexp_full_match(json_extract_string(elem, '$[5]'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*'), true)
+      THEN 'value'
+    END AS problem
+  FROM elems
+)
+"""
+
+KLINE_REJECTS_SQL = """
+SELECT page_id, symbol, "interval", landed_at, http_status,
+  CASE WHEN kind = 'OBJECT' THEN 'error_object' ELSE 'unparsable' END AS reason,
+  CASE WHEN kind = 'OBJECT' THEN coalesce(json_extract_string(CAST(payload AS JSON), '$.msg'), 'Unknown error') END AS message
+FROM (
+  SELECT *, CASE WHEN json_valid(payload) THEN json_type(CAST(payload AS JSON)) END AS kind FROM kline_pages
+) AS p
+WHERE kind IS DISTINCT FROM 'ARRAY'
+"""
+
+KLINE_BAD_ROWS_SQL = _KLINE_ELEMENTS + """
+SELECT page_id, CAST(pos AS INTEGER) AS pos, symbol, "interval", landed_at, problem AS reason
+FROM judged WHERE problem IS NOT NULL
+"""
+
+BARS_FROM_PAGES_SQL = _KLINE_ELEMENTS + """
+, typed AS (
+  SELECT symbol, "interval", landed_at, page_id,
+         make_timestamp(CAST(trim(json_extract_string(elem, '$[0]')) AS BIGINT) * 1000) AS open_time,
+         CAST(json_extract_string(elem, '$[1]') AS DOUBLE) AS open,
+         CAST(json_extract_string(elem, '$[2]') AS DOUBLE) AS high,
+         CAST(json_extract_string(elem, '$[3]') AS DOUBLE) AS low,
+         CAST(json_extract_string(elem, '$[4]') AS DOUBLE) AS close,
+         CAST(json_extract_string(elem, '$[5]') AS DOUBLE) AS volume
+  FROM judged
+  WHERE problem IS NULL AND "interval" IN ('1m', '5m', '15m', '30m', '1h', '1d')
+)
+SELECT symbol, "interval", open_time, open, high, low, close, volume FROM typed
+QUALIFY row_number() OVER (PARTITION BY symbol, "interval", open_time ORDER BY landed_at DESC, page_id DESC) = 1
+"""
