@@ -133,6 +133,7 @@ def enrich(
     periods: IndicatorPeriods = IndicatorPeriods(),
     layout: Layout = Layout(),
     families: Iterable[str] = FAMILIES,
+    materialize: bool = True,
 ) -> DataFrame:
     """Bars with ``bar_no``, the requested indicator families and the previous bar's bands.
 
@@ -140,6 +141,8 @@ def enrich(
     series and open time. The result keeps every input row and adds the
     columns of ``families`` (all 18 by default) plus ``prev_close``,
     ``prev_donchian_high``/``low`` and ``prev_bb_upper``/``lower`` for signals.
+    With ``materialize`` the trailing-window pass is written to the shared
+    checkpoint folder once when recurrences or running sums follow it.
     """
     p = periods
     fam = set(families)
@@ -149,9 +152,12 @@ def enrich(
     numbered = number_bars(bars, keys, cr) if "bar_no" not in bars.columns else bars
     df = _context_pass(numbered, keys, p, layout)
     n = F.col("bar_no")
+    materialize = materialize and bool(fam & {"obv", "atr", "adx", "rsi", "macd"})
 
-    if "obv" in fam:
-        df = running(df, keys, "_sv", "obv", "sum")
+    if materialize:
+        # Later passes branch (block ends, carries); reading one written copy
+        # keeps each branch from re-running the window pass above.
+        df = _written(df)
 
     need1 = fam & {"atr", "adx", "rsi", "macd"}
     if need1:
@@ -194,9 +200,18 @@ def enrich(
         if "macd" in fam:
             sig = F.when(n >= p.macd_slow + p.macd_signal - 1, F.col("_sig"))
             df = df.withColumn("macd_signal", sig).withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
+    if "obv" in fam:
+        df = running(df, keys, "_sv", "obv", "sum")
     return df
 
 
+def _written(df: DataFrame) -> DataFrame:
+    from candela.session import work_root
+
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def indicator_columns(periods: IndicatorPeriods = IndicatorPeriods()) -> list[str]:
     """The 18 indicator names in published order (SMA names follow the periods)."""
     cols = list(INDICATOR_COLUMNS)
