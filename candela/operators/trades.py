@@ -213,25 +213,6 @@ def chain_from_first(links: DataFrame, run_keys: Sequence[str], node: str = "_e"
 GREEDY_MAX_CANDIDATES = 50_000
 
 
-def _greedy(pdf):
-    """One run's candidates in entry order: keep each that starts after the last kept exit."""
-    import pandas as pd
-
-    pdf = pdf.sort_values("_e")
-    keep = []
-    last = None
-    for e, x in zip(pdf["_e"].to_numpy(), pdf["_x"].to_numpy()):
-        if last is None or e > last:
-            keep.append(True)
-            if pd.isna(x):
-                keep.extend([False] * (len(pdf) - len(keep)))
-                break
-            last = x
-        else:
-            keep.append(False)
-    return pdf[keep]
-
-
 def pick_trades(links: DataFrame, run_keys: Sequence[str], max_greedy: int = GREEDY_MAX_CANDIDATES) -> DataFrame:
     """Entry bars of the trades taken per run, one position at a time.
 
@@ -242,6 +223,26 @@ def pick_trades(links: DataFrame, run_keys: Sequence[str], max_greedy: int = GRE
     doubling path, which spreads any run over the whole cluster.
     """
     run_keys = list(run_keys)
+
+    # Defined here so the function travels to the Python workers by value.
+    def scan(pdf):
+        """One run's candidates in entry order: keep each that starts after the last kept exit."""
+        import pandas as pd
+
+        pdf = pdf.sort_values("_e")
+        keep = []
+        last = None
+        for e, x in zip(pdf["_e"].to_numpy(), pdf["_x"].to_numpy()):
+            if last is None or e > last:
+                keep.append(True)
+                if pd.isna(x):
+                    keep.extend([False] * (len(pdf) - len(keep)))
+                    break
+                last = x
+            else:
+                keep.append(False)
+        return pdf[keep]
+
     links = checkpoint(links.select(*run_keys, "_e", "_x", "_nxt"))
     sizes = links.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_n"))
     longest = sizes.agg(F.max("_n")).first()[0] or 0
@@ -249,7 +250,7 @@ def pick_trades(links: DataFrame, run_keys: Sequence[str], max_greedy: int = GRE
     small = links.select(*run_keys, "_e", "_x")
     if longest > max_greedy:
         small = small.join(sizes.where(F.col("_n") <= max_greedy).drop("_n"), run_keys, "left_semi")
-    picked = small.groupBy(*run_keys).applyInPandas(_greedy, schema).select(*run_keys, "_e")
+    picked = small.groupBy(*run_keys).applyInPandas(scan, schema).select(*run_keys, "_e")
     if longest > max_greedy:
         big = links.join(sizes.where(F.col("_n") > max_greedy).drop("_n"), run_keys, "left_semi")
         picked = picked.unionByName(chain_from_first(big, run_keys))
