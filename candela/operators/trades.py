@@ -213,11 +213,18 @@ def chain_from_first(links: DataFrame, run_keys: Sequence[str], node: str = "_e"
 GREEDY_MAX_CANDIDATES = 50_000
 
 
-def pick_trades(links: DataFrame, run_keys: Sequence[str], max_greedy: int = GREEDY_MAX_CANDIDATES) -> DataFrame:
+def pick_trades(
+    links: DataFrame,
+    run_keys: Sequence[str],
+    max_greedy: int = GREEDY_MAX_CANDIDATES,
+    longest: int | None = None,
+) -> DataFrame:
     """Entry bars of the trades taken per run, one position at a time.
 
     ``links`` holds one row per candidate with its entry ``_e``, exit ``_x``
-    and the next candidate ``_nxt`` after that exit. Runs of at most
+    and the next candidate ``_nxt`` after that exit. ``longest`` bounds the
+    candidates of any run when the caller knows it; otherwise it is counted.
+    Runs of at most
     ``max_greedy`` candidates are scanned in order inside one task
     (``applyInPandas``, a bounded group); larger runs follow the pointer-
     doubling path, which spreads any run over the whole cluster.
@@ -243,9 +250,12 @@ def pick_trades(links: DataFrame, run_keys: Sequence[str], max_greedy: int = GRE
                 keep.append(False)
         return pdf[keep]
 
-    links = checkpoint(links.select(*run_keys, "_e", "_x", "_nxt"))
+    links = links.select(*run_keys, "_e", "_x", "_nxt")
+    if longest is None:
+        links = checkpoint(links)
     sizes = links.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_n"))
-    longest = sizes.agg(F.max("_n")).first()[0] or 0
+    if longest is None:
+        longest = sizes.agg(F.max("_n")).first()[0] or 0
     schema = links.select(*run_keys, "_e", "_x").schema
     small = links.select(*run_keys, "_e", "_x")
     if longest > max_greedy:
@@ -271,7 +281,9 @@ def taken_trades(
         nc, [*keys, "_after"], "left"
     )
     links = links.select(*run_keys, "_e", "_x", F.col("_nc").alias("_nxt"))
-    path = pick_trades(links, run_keys)
+    cand = (F.col("signal") != 0) & (F.col("atr") > 0)
+    longest = sig.groupBy(*keys).agg(F.count_if(cand).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    path = pick_trades(links, run_keys, longest=longest)
     taken = exits.join(path, [*run_keys, "_e"], "left_semi")
     return number_rows(taken, run_keys, ["_e"], chunk_of(F.col("_e"), chunk_rows), out="_seq").withColumn(
         "seq", F.col("_seq").cast("int")
