@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from candela.config import INDICATOR_COLUMNS, SERIES, IndicatorPeriods
 from candela.functions.series import (
-    CTX,
     DEFAULT_CHUNK_ROWS,
     PART,
     chunk_window,

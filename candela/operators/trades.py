@@ -25,7 +25,6 @@ parameter sets at once.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candela.config import SERIES, IndicatorPeriods
 from candela.operators import bars as B
@@ -190,10 +191,7 @@ def fetch_enrich_save(spark: SparkSession, folder: str) -> DataFrame:
     write_parquet(klines.bad_rows(klines.page_rows(pg)), f"{root}/bad_rows")
     enriched = indicators_all(klines.bars_from_pages(pg))
     path = write_series_csv(enriched, f"{root}/csv")
-    schema = enriched.schema
-    data_cols = [f for f in schema.fields if f.name not in SERIES]
-    from pyspark.sql.types import StructType
-
+    data_cols = [f for f in enriched.schema.fields if f.name not in SERIES]
     back = spark.read.option("header", True).schema(StructType(data_cols)).csv(path)
     return back.select(*SERIES, "open_time", *BAR_COLS, *indicator_columns(P))
 

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from candela.sources import klines, ticks
 
 PAGE_SCHEMA = "page_id bigint, symbol string, interval string, landed_at timestamp, http_status int, payload string"
