@@ -313,3 +313,51 @@ BAR_ANOMALIES_SQL = _over_bars(
       ], lambda x: x IS NOT NULL) AS problems FROM bars) AS p
     WHERE len(problems) > 0"""
 )
+
+BARS_RANGE_SQL = _over_bars(
+    """SELECT * FROM bars WHERE "interval" = '1h'
+      AND open_time >= TIMESTAMP '2025-06-01' AND open_time < TIMESTAMP '2026-01-01'"""
+)
+
+BAR_GAPS_SQL = _over_bars(
+    """SELECT symbol, "interval", prev + to_milliseconds(step) AS gap_start, open_time AS next_open_time,
+      CAST(floor((epoch_ms(open_time) - epoch_ms(prev)) / step) - 1 AS BIGINT) AS missing_bars
+    FROM (SELECT *, lag(open_time) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS prev,
+            CASE "interval" WHEN '1m' THEN 60000 WHEN '5m' THEN 300000 WHEN '15m' THEN 900000
+              WHEN '30m' THEN 1800000 WHEN '1h' THEN 3600000 WHEN '1d' THEN 86400000 END AS step
+          FROM bars) AS x
+    WHERE prev IS NOT NULL AND epoch_ms(open_time) - epoch_ms(prev) > step"""
+)
+
+BOLLINGER_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time,
+      CASE WHEN n >= 20 THEN m + 2 * sd END AS bb_upper, CASE WHEN n >= 20 THEN m END AS bb_middle,
+      CASE WHEN n >= 20 THEN m - 2 * sd END AS bb_lower
+    FROM (SELECT *, row_number() OVER w AS n,
+            avg(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS m,
+            stddev_pop(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd
+          FROM bars WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY open_time)) AS x"""
+)
+
+STOCHASTIC_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time, k AS stoch_k,
+      CASE WHEN count(k) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) = 3
+           THEN avg(k) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS stoch_d
+    FROM (SELECT *, CASE WHEN n >= 14 AND hh > ll THEN 100 * (close - ll) / (hh - ll) END AS k
+          FROM (SELECT *, row_number() OVER w AS n,
+                  max(high) OVER (w ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS hh,
+                  min(low) OVER (w ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS ll
+                FROM bars WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY open_time)) AS a) AS b
+    WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY open_time)"""
+)
+
+BREAKOUT_UNFILTERED_SQL = _over_bars(
+    """SELECT symbol, "interval", open_time, close, pdh AS prev_donchian_high, pdl AS prev_donchian_low,
+      CAST(CASE WHEN close > pdh AND pc <= pdh THEN 1 WHEN close < pdl AND pc >= pdl THEN -1 ELSE 0 END AS INTEGER) AS signal
+    FROM (SELECT *, lag(dh) OVER w AS pdh, lag(dl) OVER w AS pdl, lag(close) OVER w AS pc
+          FROM (SELECT *, CASE WHEN row_number() OVER w >= 20 THEN max(high) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS dh,
+                  CASE WHEN row_number() OVER w >= 20 THEN min(low) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS dl
+                FROM bars WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY open_time)) AS a
+          WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY open_time)) AS b
+    WHERE (close > pdh AND pc <= pdh) OR (close < pdl AND pc >= pdl)"""
+)

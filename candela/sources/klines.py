@@ -209,3 +209,13 @@ BARS_FROM_PAGES_SQL = _KLINE_ELEMENTS + """
 SELECT symbol, "interval", open_time, open, high, low, close, volume FROM typed
 QUALIFY row_number() OVER (PARTITION BY symbol, "interval", open_time ORDER BY landed_at DESC, page_id DESC) = 1
 """
+
+BAR_REVISIONS_SQL = BARS_FROM_PAGES_SQL.split("SELECT symbol, \"interval\", open_time, open, high, low, close, volume FROM typed")[0] + """
+SELECT symbol, "interval", open_time, count(*) AS landings,
+       count(DISTINCT (open, high, low, close, volume)) AS versions,
+       arg_min(close, (landed_at, page_id)) AS first_close,
+       arg_max(close, (landed_at, page_id)) AS final_close,
+       arg_max(volume, (landed_at, page_id)) AS final_volume
+FROM typed GROUP BY symbol, "interval", open_time
+HAVING count(*) >= 2 AND count(DISTINCT (open, high, low, close, volume)) >= 2
+"""
