@@ -28,17 +28,18 @@ def page_rows(pages: DataFrame) -> DataFrame:
     items as text (null when the element is not an array). Empty arrays,
     objects and unparsable payloads give no rows.
     """
+    # Elements are parsed inside the array, before the explode: the parsed
+    # fields then come out of the generator, so later checks on them cannot
+    # be pushed below it and each element is parsed exactly once.
     elems = F.from_json(F.col("payload"), "array<string>")
-    return (
-        pages.select(*PAGE_COLS, F.posexplode(elems).alias("_p", "_elem"))
-        .select(
-            "page_id",
-            (F.col("_p") + 1).cast("int").alias("pos"),
-            "symbol",
-            "interval",
-            "landed_at",
-            F.from_json(F.col("_elem"), "array<string>").alias("fields"),
-        )
+    parsed = F.transform(elems, lambda e: F.from_json(e, "array<string>"))
+    return pages.select(*PAGE_COLS, F.posexplode(parsed).alias("_p", "fields")).select(
+        "page_id",
+        (F.col("_p") + 1).cast("int").alias("pos"),
+        "symbol",
+        "interval",
+        "landed_at",
+        "fields",
     )
 
 
