@@ -36,6 +36,7 @@ from candela.session import work_root
 
 FANOUT_BITS = 6
 LEVELS = 4
+TOP_SALTS = 64
 BRACKET = ("sl_multiplier", "tp_multiplier")
 SIZING = ("position_size_percent", "initial_balance")
 
@@ -84,6 +85,10 @@ def _level_tables(bars: DataFrame, keys: Sequence[str], levels: int, bits: int)
         tables.append(t.withColumn("_lvl", F.lit(lvl)))
     top = levels - 1
     u = reduce(lambda a, b: a.unionByName(b), tables)
+    # Top-level blocks have no parent, so every candidate of a series meets
+    # them under one key; copying these few blocks once per salt spreads
+    # that key over TOP_SALTS tasks.
+    u = u.withColumn("_salt", F.explode(F.when(F.col("_lvl") == top, F.sequence(F.lit(0), F.lit(TOP_SALTS - 1))).otherwise(F.array(F.lit(0)))))
     return u.withColumn("_par", F.when(F.col("_lvl") < top, F.shiftright("_id", bits)).otherwise(F.lit(-1)))
 
 
@@ -117,10 +122,11 @@ def first_exit(
         q.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(top))))
         .withColumn("_cur", F.expr(f"_i >> ({bits} * _lvl)"))
         .withColumn("_par", F.when(F.col("_lvl") < top, F.shiftright("_cur", bits)).otherwise(F.lit(-1)))
+        .withColumn("_salt", F.when(F.col("_lvl") == top, F.col("_e") % TOP_SALTS).otherwise(F.lit(0)))
     )
     cand_cols = [*run_keys, "_e", "_lo", "_hi"]
     hits = (
-        asc.join(tree, [*keys, "_lvl", "_par"])
+        asc.join(tree, [*keys, "_lvl", "_par", "_salt"])
         .where((F.col("_id") > F.col("_cur")) & _crossing())
         .groupBy(*cand_cols)
         .agg(F.min(F.struct("_lvl", "_id")).alias("_h"))
@@ -130,7 +136,7 @@ def first_exit(
     # child and pass through the left join unchanged.
     cur = hits
     for _ in range(top):
-        child = tree.select(
+        child = tree.where(F.col("_salt") == 0).select(
             *keys,
             (F.col("_lvl") + 1).alias("_lvl"),
             F.col("_par").alias("_id"),
