@@ -262,7 +262,7 @@ def latest_signals(spark: SparkSession, folder: str) -> DataFrame:
     return last.select(*SERIES, "_l.*")
 
 
-# Reference SQL (DuckDB, over ``kline_pages``) for window jobs: each wraps the bar table in a CTE.
+# Equivalent SQL (DuckDB, over ``kline_pages``) for window jobs: each wraps the bar table in a CTE.
 def _over_bars(select: str) -> str:
     body = klines.BARS_FROM_PAGES_SQL.strip()
     return f"SELECT * FROM ({select}) AS q".replace("FROM bars", f"FROM ({body}) AS bars")

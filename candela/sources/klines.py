@@ -152,7 +152,7 @@ def revisions(pages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a table named ``kline_pages``) stating what the page jobs return.
+# Equivalent SQL (DuckDB, over a table named ``kline_pages``) stating what the page jobs return.
 # The elements of usable pages with their judged problem (null for a good element).
 _KLINE_ELEMENTS = r"""
 WITH usable AS (
