@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
@@ -22,6 +22,7 @@ from candela.llm.words import NON_SPACE, Words, mix, runs, slices, words
 
 RING = 1 << 20
 BANDS, ROWS = 36, 6
+SKETCH_BITS = 1024  # coordinates of a signature; one bit of each is kept to compare documents by
 
 
 def distinct_shingles(w: Words, n: int) -> list[np.ndarray]:
@@ -45,46 +46,67 @@ def signature(shingles: np.ndarray, ring: np.ndarray) -> np.ndarray:
     """The least ring value ``k`` places after any of the shingles, for every ``k``."""
     places = (mix(shingles) % np.uint64(RING)).astype(np.int64)
     least = np.full(ring.shape[1], RING, np.int32)
-    for lo in range(0, len(places), 1024):
-        np.minimum(least, ring[places[lo:lo + 1024]].min(axis=0), out=least)
+    for lo in range(0, len(places), 256):
+        np.minimum(least, ring[places[lo:lo + 256]].min(axis=0), out=least)
     return least
 
 
 def shingle_signatures(docs: DataFrame, shingle_words: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``(doc_id, n_shingles, key_a, key_b, bands)``; equal keys mean equal shingle sets.
+    """``(doc_id, n_shingles, key_a, key_b, bands, sketch)``; equal keys mean equal shingle sets.
 
-    ``bands`` holds one hash for each band of the signature and is empty for a
-    document without words.
+    ``bands`` holds one hash for each band of the signature, ``sketch`` one bit
+    of every coordinate. Both are empty for a document without words.
     """
+    schema = "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, sketch array<long>"
+
+    def longs(rows: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ring = _ring(bands * rows)
+        ring = _ring(SKETCH_BITS)
         weights = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows)
+        none = np.zeros(0, np.int64)
         for batch in batches:
-            sizes, keys, lists = [], [], []
+            sizes, keys, hashes, sketches = [], [], [], []
             for text in slices(batch.column(1)):
                 for s in distinct_shingles(words(text, NON_SPACE, lower=True), shingle_words):
                     sizes.append(len(s))
                     keys.append((mix(s).sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64)))
-                    if len(s):
-                        rows_of = signature(s, ring).astype(np.uint64).reshape(bands, rows)
-                        lists.append(mix((rows_of * weights).sum(axis=1) + weights[:, 0]).view(np.int64))
+                    least = signature(s, ring) if len(s) else None
+                    if least is None:
+                        hashes.append(none)
+                        sketches.append(none)
                     else:
-                        lists.append(np.zeros(0, np.int64))
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
+                        banded = least[:bands * rows].astype(np.uint64).reshape(bands, rows) * weights
+                        hashes.append(mix(banded.sum(axis=1) + weights[:, 0]).view(np.int64))
+                        sketches.append(np.packbits((least & 1).astype(np.uint8)).view(np.int64))
             both = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
-            flat = np.concatenate([np.zeros(0, np.int64), *lists])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "n_shingles", "key_a", "key_b", "bands"],
+                 longs(hashes), longs(sketches)],
+                ["doc_id", "n_shingles", "key_a", "key_b", "bands", "sketch"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        sign, "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>"
+        sign, schema
     )
 
 
+def may_be_similar(percent: int) -> Column:
+    """Whether rows with sizes ``n, m`` and sketches ``s, t`` can reach ``percent`` similarity.
+
+    Sizes bound the similarity exactly. Sketch bits of a pair at the threshold
+    differ with a known probability; the limit lies 4.5 standard deviations
+    above their expected number, which fewer than 4 such pairs in a million
+    exceed.
+    """
+    apart = (1 - percent / 100) / 2
+    limit = SKETCH_BITS * apart + 4.5 * (SKETCH_BITS * apart * (1 - apart)) ** 0.5
+    differing = sum((F.bit_count(F.col("s")[k].bitwiseXOR(F.col("t")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (differing <= limit)
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of ``pairs (a, b)`` whose full shingle sets reach ``percent`` Jaccard similarity.
 
@@ -136,30 +158,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     candidates follow, so that a large group of near copies never turns into
     all its pairs: first each document meets the smallest one it shares a band
     with; then, within bands, only documents of still separate components meet.
+    Sketches rule out most pairs before their full sets are compared.
     """
     signed = written(shingle_signatures(docs, shingle_words), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("key_a", "key_b", "n_shingles").agg(F.min("doc_id").alias("rep"))
-    members = signed.drop("bands").join(classes, ["key_a", "key_b", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")
+    members = signed.select("doc_id", "n_shingles", "key_a", "key_b").join(
+        classes, ["key_a", "key_b", "n_shingles"], "left"
+    ).select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep"))
+    reps = signed.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", F.col("sketch").alias("s")
     )
-    reps = signed.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    banded = reps.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    banded = reps.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     banded = written(banded.join(shared.select("band", "hub"), "band"), "bands")
 
-    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    sizes = reps.select(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("m"))
-    stars = banded.where("id > hub").select("id", "n", "hub").distinct().join(sizes, "hub").where(near)
-    stars = stars.groupBy("id").agg(F.min("hub").alias("a")).select("a", F.col("id").alias("b"))
+    hubs = reps.select(F.col("id").alias("hub"), F.col("n").alias("m"), F.col("s").alias("t"))
+    near = may_be_similar(percent)
+    stars = banded.where("id > hub").select("id", "hub").distinct().join(reps.drop("bands"), "id").join(hubs, "hub")
+    stars = stars.where(near).groupBy("id").agg(F.min("hub").alias("a")).select("a", F.col("id").alias("b"))
     links = written(similar_pairs(docs, stars, shingle_words, percent), "pairs")
 
-    grouped = components(links)
-    placed = banded.join(grouped, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("c"))
+    placed = banded.join(components(links), "id", "left").select("band", "id", F.coalesce("component", "id").alias("c"))
     mixed = placed.groupBy("band").agg(F.min("c").alias("least"), F.max("c").alias("most")).where("least < most")
-    placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "bands")
-    other = placed.select("band", F.col("id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
-    rest = placed.join(other, "band").where("c < d").where(near).select(F.col("id").alias("a"), "b").distinct()
-    rest = written(rest.join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "pairs")
+    placed = written(placed.join(mixed.select("band"), "band", "left_semi").join(reps, "id"), "bands")
+    other = placed.select(
+        "band", F.col("id").alias("b"), F.col("c").alias("d"), F.col("n").alias("m"), F.col("s").alias("t"),
+        F.col("bands").alias("others"),
+    )
+    first_shared = F.array_intersect("bands", "others")[0] == F.col("left.band")
+    rest = placed.alias("left").join(other.alias("right"), (F.col("left.band") == F.col("right.band")) & (
+        F.col("c") < F.col("d")) & near & first_shared)
+    rest = written(rest.select(F.col("id").alias("a"), "b"), "pairs")
     links = links.unionAll(similar_pairs(docs, rest, shingle_words, percent))
 
     final = components(links).select(F.col("id").alias("rep"), "component")
