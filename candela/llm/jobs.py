@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.llm.minhash import near_duplicates
+from candela.llm.packing import packed_sequences
+from candela.llm.patterns import benchmark_overlap, matched_words
 from candela.llm.quality import quality_verdicts
+from candela.llm.tokenfiles import read_token_files, write_token_files
+from candela.session import run_folder
 from candela.sources.tables import read_table
 
+DOCUMENT_TOKENIZER, PACKING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 80 percent."""
@@ -17,3 +31,27 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text measures and whether its text and its host are good enough."""
     return quality_verdicts(read_table(spark, folder, "documents"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token-id files, and list what the files hold of each."""
+    target = run_folder(spark, "token_files")
+    write_token_files(read_table(spark, folder, "documents"), tokenizer_file(DOCUMENT_TOKENIZER), target)
+    return read_token_files(spark, target).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut into training sequences of 4,096 tokens."""
+    return packed_sequences(read_table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which items."""
+    found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", matched_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
