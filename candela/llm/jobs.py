@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.llm.language_model import backoff_scores
+from candela.llm.lines import without_repeated_lines
 from candela.llm.minhash import near_duplicates
 from candela.llm.packing import packed_sequences
 from candela.llm.patterns import benchmark_overlap, matched_words
 from candela.llm.quality import quality_verdicts
+from candela.llm.repeats import repeated_passages
 from candela.llm.tokenfiles import read_token_files, write_token_files
 from candela.session import run_folder
 from candela.sources.tables import read_table
@@ -55,3 +58,21 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is from the word pairs of all the others."""
+    return backoff_scores(read_table(spark, folder, "documents"))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that another line repeats."""
+    return without_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "n_lines_removed")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document's text is a passage of 100 bytes or more that stands earlier too."""
+    return repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candela.session import run_folder
 
@@ -21,6 +22,6 @@ def written(df: DataFrame, job: str, parts: tuple[str, ...] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Spark's own size estimate of a table, for choosing partition counts."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+def text_bytes(df: DataFrame, column: str = "text") -> int:
+    """The total UTF-8 length of a text column, for choosing partition counts."""
+    return df.agg(F.sum(F.octet_length(column))).first()[0] or 0
