@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.language_model import backoff_scores
+from candela.llm.licenses import license_matches, notices
 from candela.llm.lines import without_repeated_lines
 from candela.llm.minhash import near_duplicates
 from candela.llm.packing import packed_sequences
@@ -15,6 +16,7 @@ from candela.llm.patterns import benchmark_overlap, matched_words
 from candela.llm.quality import quality_verdicts
 from candela.llm.repeats import repeated_passages
 from candela.llm.tokenfiles import read_token_files, write_token_files
+from candela.llm.toxicity import labelled_sample, toxicity_scores, train
 from candela.session import run_folder
 from candela.sources.tables import read_table
 
@@ -76,3 +78,20 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that documents hold."""
+    return license_matches(read_table(spark, folder, "documents"), notices(spark))
+
+
+def document_toxicity(spark: SparkSession, folder: str, per_class: int = 1500) -> DataFrame:
+    """Every document's toxicity, by a network trained on labelled documents outside the held-out fifth.
+
+    The network learns from at most ``per_class`` toxic and as many clean documents.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    texts, toxic = labelled_sample(docs, read_table(spark, folder, "labels").where(~held_out), "toxic", per_class)
+    return toxicity_scores(docs, train(texts, toxic)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
