@@ -19,6 +19,8 @@ from candela.llm.words import ALPHANUMERIC, Text, mix, slices, span_hash, words
 
 WINDOW, STEP = 64, 48  # words; neighbouring windows overlap by a quarter
 WORD_ROWS, CHAR_ROWS, WIDTH, HIDDEN = 1 << 13, 1 << 12, 8, 8
+# Words and byte runs in fewer training texts teach nothing; their vectors stay 0.
+LEAST_TEXTS = 5
 
 Model = dict[str, np.ndarray]
 
@@ -108,7 +110,12 @@ def gradients(model: Model, inputs: tuple, start: np.ndarray, stop: np.ndarray,
     """Gradients of the mean cross-entropy over the given windows."""
     index, word, char, begins = inputs
     at, there = _gather(index, start, stop)
-    length = np.diff(np.append(begins, len(char)))[:, None]
+    used, at = np.unique(at, return_inverse=True)  # only the words of these windows take part
+    at = at.reshape(there.shape)
+    length = np.diff(np.append(begins, len(char)))[used]
+    ends = np.cumsum(length)
+    char = char[np.repeat(begins[used] - ends + length, length) + np.arange(ends[-1])]
+    word, begins, length = word[used], ends - length, length[:, None]
     each = np.concatenate([model["word"][word], np.add.reduceat(model["char"][char], begins) / length], axis=1)
     x = each[at]
     kept = {way: _read(model, way, x @ model[f"{way}_in"] + model[f"{way}_bias"], there, True) for way in ("ahead", "back")}
@@ -147,31 +154,53 @@ def gradients(model: Model, inputs: tuple, start: np.ndarray, stop: np.ndarray,
     return grad
 
 
-def train(texts: list[str | None], labels: list[int], epochs: int = 8, batch: int = 128, rate: float = 0.01, seed: int = 1) -> Model:
+def train(texts: list[str | None], labels: list[int], updates: int = 200, batch: int = 128, rate: float = 0.01, seed: int = 1) -> Model:
     """Fit the network to whole texts with labels 0 and 1.
 
     A text counts as toxic if any part of it is. So each epoch learns from
     every text's highest-scoring window, and of clean texts from a random one
-    as well. Adam sets the steps.
+    as well; toxic windows repeat until both classes are of one size. Epochs
+    go on until there were ``updates`` steps of Adam.
+
+    The word and byte-run vectors are set beforehand and stay: their first
+    number is how much more often toxic texts hold them, as a smoothed log
+    ratio. The network's few other weights then cannot learn texts by heart.
     """
     rng, model = np.random.default_rng(seed), new_model(seed)
     text = next(slices(pa.array(texts, pa.string()), 1 << 62), None)
     if text is None or not len(words(text, ALPHANUMERIC).hash):
         return model
     inputs, label = word_inputs(text), np.array(labels, np.float32)
+    index, word, char, begins = inputs
+    w = words(text, ALPHANUMERIC)
+    pairs = np.unique(w.doc * len(word) + index) % len(word)  # each text's distinct words
+    owner = np.unique(w.doc * len(word) + index) // len(word)
+    rows = {"word": (word, np.ones(len(word), np.int64)), "char": (char, np.diff(np.append(begins, len(char))))}
+    for k, (row, times) in rows.items():
+        toxic, clean = (np.bincount(row, np.repeat(np.bincount(pairs[label[owner] == value], minlength=len(word)), times),
+                                    len(model[k])) for value in (1, 0))
+        total = [np.sum(label == value) + 4 for value in (1, 0)]
+        model[k] *= 0.1
+        model[k][:, 0] = np.log((toxic + 2) / total[0]) - np.log((clean + 2) / total[1])
+        model[k][toxic + clean < LEAST_TEXTS] = 0
     mean, square = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
     step = 0
-    for epoch in range(epochs):
+    while step < updates:
         doc, start, stop, score = score_windows(model, text)
         chosen = []
-        for rank in (score if epoch else rng.random(len(score)), rng.random(len(score))):
+        for rank in (score if step else rng.random(len(score)), rng.random(len(score))):
             order = np.lexsort((rank, doc))
             chosen.append(order[np.append(np.diff(doc[order]) != 0, True)])
-        chosen = np.concatenate([chosen[0], chosen[1][label[doc[chosen[1]]] == 0]])
+        toxic, clean = (np.concatenate([c[label[doc[c]] == value] for c in chosen[:2 - value]]) for value in (1, 0))
+        if len(toxic) and len(clean):
+            toxic = np.resize(toxic, max(len(toxic), len(clean)))  # both classes weigh the same
+        chosen = np.concatenate([toxic, clean])
         rng.shuffle(chosen)
         for lo in range(0, len(chosen), batch):
             some, step = chosen[lo:lo + batch], step + 1
             for k, g in gradients(model, inputs, start[some], stop[some], label[doc[some]]).items():
+                if k in rows:
+                    continue
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 model[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-7)
