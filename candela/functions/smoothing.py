@@ -12,8 +12,9 @@ blocks of ``block_rows`` rows:
    running sum (``k`` counts 1..B inside the block, so ``d**-k`` stays small).
 2. A block's end value ``E[b] = sum(u[i] * d**(B - k_i))`` is a grouped sum.
 3. The value carried into block ``b`` is ``sum_j E[b-j] * D**(j-1)`` with
-   ``D = d**B``; terms stop once ``D**j`` falls below 1e-20 of the carry, far
-   under double precision. Each block end is copied to the next ``J`` block
+   ``D = d**B``; terms stop only where ``D**j`` is 0 as a double. Ratios of two
+   smoothed series (RSI, ADX) thus stay right through long flat stretches,
+   where both parts are tiny. Each block end is copied to the next ``J`` block
    ids and summed per target block: a small, evenly keyed aggregate.
 4. ``y = local + d**k * carry``.
 
@@ -33,7 +34,8 @@ from pyspark.sql import functions as F
 from candela.functions.series import PART
 
 DEFAULT_BLOCK_ROWS = 128
-_TAIL = 1e-20
+# The smallest double above 0.
+_TAIL = 5e-324
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Recurrence:
 
 
 def carry_terms(decay: float, block_rows: int) -> int:
-    """How many earlier block ends reach a block before their weight drops under 1e-20."""
+    """How many earlier block ends reach a block before their weight is 0 as a double."""
     if decay <= 0.0:
         return 0
     big = decay ** block_rows

@@ -68,7 +68,8 @@ def bars_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_parquet(klines.rejects(pg), f"{root}/rejects")
     write_parquet(klines.bad_rows(klines.page_rows(pg)), f"{root}/bad_rows")
     path = write_parquet(klines.bars_from_pages(pg), f"{root}/bars", SERIES)
-    return spark.read.parquet(path).select(*SERIES, "open_time", *BAR_COLS)
+    schema = "symbol string, interval string, open_time timestamp, open double, high double, low double, close double, volume double"
+    return spark.read.schema(schema).parquet(path).select(*SERIES, "open_time", *BAR_COLS)
 
 
 def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:

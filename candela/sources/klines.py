@@ -18,7 +18,8 @@ PAGE_COLS = ("page_id", "symbol", "interval", "landed_at")
 # Text that reads as a finite decimal number: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-INTEGER_TEXT = r"^\s*-?\d+\s*$"
+# Up to 15 digits: epoch milliseconds that a timestamp can hold.
+INTEGER_TEXT = r"^\s*-?0*\d{1,15}\s*$"
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def rejects(pages: DataFrame) -> DataFrame:
 
 
 def _is_decimal(c: Column) -> Column:
-    return F.coalesce(c.rlike(DECIMAL_TEXT), F.lit(False))
+    finite = F.abs(c.try_cast("double")) < F.lit(float("inf"))
+    return F.coalesce(c.rlike(DECIMAL_TEXT) & finite, F.lit(False))
 
 
 def element_problem(fields: Column) -> Column:

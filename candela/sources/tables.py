@@ -8,3 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def table_glob(folder: str, name: str | None) -> str:
+    """A path for file streams that takes table ``name``, be it one file or a folder of part files.
+
+    Streams accept a single file only through a glob, so one letter is put in
+    brackets. Without a name it is the folder itself.
+    """
+    return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}" if name else folder
