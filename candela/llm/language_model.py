@@ -14,12 +14,23 @@ from candela.llm.words import NON_SPACE, Words, mix, runs, slices, words
 
 BACKOFF = 0.4
 # Documents whose ids fall in one stretch of this many ids are scored together.
-BLOCK_IDS = 2000
+BLOCK_IDS = 4000
 # Bytes of text for each part of the count table.
 PART_BYTES = 8 << 20
 ALL_WORDS = np.uint64(0)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, first bytes first: the nearly equal high bytes of sorted hashes then compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The numbers of each row of a column that :func:`_planes` made."""
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel() for x in column]
+
+
 def _grams(w: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Keys of the 1- to ``order``-word runs, and the positions of their first words."""
     keys = [(mix(w.hash), np.arange(len(w.hash)))]
@@ -70,27 +81,27 @@ def backoff_scores(docs: DataFrame, order: int = 2, backoff: float = BACKOFF) ->
                     full = np.flatnonzero(np.diff(edges))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(full), pa.array(np.full(len(full), block)),
-                         pa.array([keys[edges[k]:edges[k + 1]].tobytes() for k in full], pa.binary()),
-                         pa.array([counts[edges[k]:edges[k + 1]].tobytes() for k in full], pa.binary())],
+                         pa.array([_planes(keys[edges[k]:edges[k + 1]]) for k in full], pa.binary()),
+                         pa.array([_planes(counts[edges[k]:edges[k + 1]]) for k in full], pa.binary())],
                         ["part", "block", "grams", "counts"],
                     )
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in asked["grams"]]
+        keys = _numbers(asked["grams"], np.uint64)
         every = np.concatenate(keys)
         distinct = np.unique(every)
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in asked["counts"]])
+        counts = np.concatenate(_numbers(asked["counts"], np.uint32))
         total = _counts(every, distinct, counts)
         known, sums = [], []
         for some in keys:
             of = total[np.searchsorted(distinct, some)]
-            known.append(some[of > 1].tobytes())
-            sums.append(of[of > 1].tobytes())
+            known.append(_planes(some[of > 1]))
+            sums.append(_planes(of[of > 1]))
         return pa.table({"block": asked["block"], "grams": pa.array(known, pa.binary()), "totals": pa.array(sums, pa.binary())})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in answers["grams"])])
-        total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in answers["totals"])])
+        known = np.concatenate([np.zeros(0, np.uint64), *_numbers(answers["grams"], np.uint64)])
+        total = np.concatenate([np.zeros(0, np.int64), *_numbers(answers["totals"], np.int64)])
         known, first = np.unique(known, return_index=True)
         total = total[first]
         n_all = total[0] if len(known) and known[0] == ALL_WORDS else 0
