@@ -15,6 +15,9 @@ from candela.llm.tables import written
 MAX_BITS = 3
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 LANES = 0x0001000100010001
+# Edit distance takes time with the square of the length; longer lines are
+# compared by their sets of words.
+LONG_LINE = 600
 
 
 def normal_form(line: Column) -> Column:
@@ -48,7 +51,7 @@ def _bands() -> Column:
 
 
 def _similar(docs: DataFrame, places: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs (a, b)`` of lines whose normal forms reach ``percent`` edit similarity."""
+    """Those of ``pairs (a, b)`` of lines whose normal forms reach ``percent`` similarity."""
     named = pairs.select(F.col("a").alias("key")).distinct().unionAll(pairs.select("b").distinct()).distinct()
     where = places.join(named, "key").select("key", "first.doc_id", "first.line_no")
     texts = written(
@@ -56,11 +59,14 @@ def _similar(docs: DataFrame, places: DataFrame, pairs: DataFrame, percent: int)
     )
     longest = F.greatest(F.length("x"), F.length("y"))
     allowed = F.floor(longest * (100 - percent) / 100).cast("int")
+    edits = F.levenshtein("x", "y", LONG_LINE)
+    x, y = F.split("x", " "), F.split("y", " ")
+    alike = F.size(F.array_intersect(x, y)) * 100 >= F.size(F.array_union(x, y)) * percent
     return (
         pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
         .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
         .where(longest - F.least(F.length("x"), F.length("y")) <= allowed)
-        .where(F.levenshtein("x", "y") <= allowed)
+        .where(F.when(longest <= LONG_LINE, edits <= allowed).otherwise(alike))
         .select("a", "b")
     )
 
@@ -71,7 +77,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     Lines end at line feeds and are compared in :func:`normal_form`. Two lines
     are linked when these are equal, or when their SimHashes differ in at most
     three bits and their edit distance is at most ``100 - percent`` percent of
-    the longer one. Of each connected group the first line stays, by document
+    the longer one (for lines of over ``LONG_LINE`` characters: when their sets
+    of words reach ``percent`` Jaccard similarity). Of each connected group the first line stays, by document
     id and place in the text. Lines of fewer than ``min_words`` words are left
     alone. Every document stays, even if no line of it does; null and empty
     texts come back as they are. A column named ``n_lines_removed`` is
@@ -84,7 +91,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     docs = docs.drop("n_lines_removed")
     texts = docs.select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = split.select("doc_id", "line_no", normal_form(F.col("line")).alias("normal"))
+    # A row of its own for the normal form keeps Spark from working it out for each of its uses.
+    lines = split.select("doc_id", "line_no", F.explode(F.array(normal_form(F.col("line")))).alias("normal"))
     lines = lines.where(F.size(F.split("normal", " ")) >= min_words).withColumn("key", F.xxhash64("normal"))
     lines = written(fingerprints(lines), "lines")
 
