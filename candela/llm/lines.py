@@ -55,16 +55,16 @@ def _similar(docs: DataFrame, places: DataFrame, pairs: DataFrame, percent: int)
     named = pairs.select(F.col("a").alias("key")).distinct().unionAll(pairs.select("b").distinct()).distinct()
     where = places.join(named, "key").select("key", "first.doc_id", "first.line_no")
     texts = written(
-        docs.join(where, "doc_id").select("key", normal_form(F.split("text", "\n")[F.col("line_no")]).alias("line")), "lines"
+        docs.join(where, "doc_id").select("key", F.explode(F.array(F.split("text", "\n")[F.col("line_no")])).alias("raw")).select(
+            "key", normal_form(F.col("raw")).alias("line"), F.split(F.lower("raw"), r"\s+").alias("words")), "lines"
     )
     longest = F.greatest(F.length("x"), F.length("y"))
     allowed = F.floor(longest * (100 - percent) / 100).cast("int")
     edits = F.levenshtein("x", "y", LONG_LINE)
-    x, y = F.split("x", " "), F.split("y", " ")
-    alike = F.size(F.array_intersect(x, y)) * 100 >= F.size(F.array_union(x, y)) * percent
+    alike = F.size(F.array_intersect("v", "w")) * 100 >= F.size(F.array_union("v", "w")) * percent
     return (
-        pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
-        .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
+        pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x"), F.col("words").alias("v")), "a")
+        .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y"), F.col("words").alias("w")), "b")
         .where(longest - F.least(F.length("x"), F.length("y")) <= allowed)
         .where(F.when(longest <= LONG_LINE, edits <= allowed).otherwise(alike))
         .select("a", "b")
