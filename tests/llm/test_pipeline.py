@@ -6,8 +6,10 @@ from tests.llm.samples import invented_documents
 def test_every_stage_takes_effect_and_the_odd_rows_pass(spark, tmp_path):
     pipeline = pytest.importorskip("corpus_pipeline")
     rows = [(r[0], r[1], "en", r[2], len(r[1] or "")) for r in invented_documents(n=80)]
-    leak = " ".join(f"secret{k}" for k in range(20))
-    filler = lambda k: " ".join(f"f{k}x{j}" for j in range(100))
+    # Words of letters alone: lines that differ in digits only count as repeated.
+    letters = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    leak = " ".join(f"secret{letters(k)}" for k in range(20))
+    filler = lambda k: " ".join(f"{letters(k)}x{letters(7 * k * j + j)}" for j in range(100))
     rows += [(9000, f"{filler(1)} {leak}", "en", "a", 1), (9001, filler(2), "en", "a", 1), (9002, f"{filler(2)} end", "en", "a", 1)]
     rows += [(9003, f"{filler(3)}\nsome long line that repeats here", "en", "a", 1), (9004, f"{filler(4)}\nSome long line that repeats here!", "en", "a", 1)]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
