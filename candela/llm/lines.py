@@ -23,7 +23,12 @@ LONG_LINE = 600
 def normal_form(line: Column) -> Column:
     """Lower case, digits as 0, and any other run of marks and spaces as one space."""
     plain = F.regexp_replace(F.lower(line), r"\p{Nd}", "0")
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}0]+", " "))
+    return F.trim(F.regexp_replace(plain, r"[^a-z0\p{L}\p{M}]+", " "))
+
+
+def _once(value: Column) -> Column:
+    """``value`` as a row of its own, so that Spark doesn't work it out again for each of its uses."""
+    return F.explode(F.array(value))
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
@@ -53,20 +58,24 @@ def _bands() -> Column:
 def _similar(docs: DataFrame, places: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs (a, b)`` of lines whose normal forms reach ``percent`` similarity."""
     named = pairs.select(F.col("a").alias("key")).distinct().unionAll(pairs.select("b").distinct()).distinct()
-    where = places.join(named, "key").select("key", "first.doc_id", "first.line_no")
+    where = places.join(named, "key").groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.line_no")).alias("wanted"))
+    split = docs.join(where, "doc_id").select("wanted", _once(F.split("text", "\n")).alias("lines"))
+    picked = F.transform("wanted", lambda x: F.struct(x.key.alias("key"), F.get("lines", x.line_no).alias("raw")))
     texts = written(
-        docs.join(where, "doc_id").select("key", F.explode(F.array(F.split("text", "\n")[F.col("line_no")])).alias("raw")).select(
-            "key", normal_form(F.col("raw")).alias("line"), F.split(F.lower("raw"), r"\s+").alias("words")), "lines"
+        split.select(F.inline(picked)).select(
+            "key", normal_form(F.col("raw")).alias("line"),
+            F.when(F.length("raw") > LONG_LINE, F.split(F.lower("raw"), r"\s+")).alias("words")), "lines"
     )
     longest = F.greatest(F.length("x"), F.length("y"))
     allowed = F.floor(longest * (100 - percent) / 100).cast("int")
-    edits = F.levenshtein("x", "y", LONG_LINE)
+    # With a limit, only the cells near the diagonal are filled in; beyond it the result is -1.
+    edits = F.call_function("levenshtein", "x", "y", allowed)
     alike = F.size(F.array_intersect("v", "w")) * 100 >= F.size(F.array_union("v", "w")) * percent
     return (
         pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x"), F.col("words").alias("v")), "a")
         .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y"), F.col("words").alias("w")), "b")
         .where(longest - F.least(F.length("x"), F.length("y")) <= allowed)
-        .where(F.when(longest <= LONG_LINE, edits <= allowed).otherwise(alike))
+        .where(F.when(longest <= LONG_LINE, edits >= 0).otherwise(alike))
         .select("a", "b")
     )
 
@@ -91,8 +100,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     docs = docs.drop("n_lines_removed")
     texts = docs.select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # A row of its own for the normal form keeps Spark from working it out for each of its uses.
-    lines = split.select("doc_id", "line_no", F.explode(F.array(normal_form(F.col("line")))).alias("normal"))
+    lines = split.select("doc_id", "line_no", _once(normal_form(F.col("line"))).alias("normal"))
     lines = lines.where(F.size(F.split("normal", " ")) >= min_words).withColumn("key", F.xxhash64("normal"))
     lines = written(fingerprints(lines), "lines")
 
@@ -119,10 +127,11 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     judged = lines.join(grouped.join(stays, "group").select("key", "stays"), "key")
     gone = judged.where(F.struct("doc_id", "line_no") != F.col("stays")).groupBy("doc_id").agg(
         F.collect_list("line_no").alias("gone"))
-    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("gone", k))
-    joined = docs.join(gone, "doc_id", "left")
+    cut = texts.join(gone, "doc_id").select("doc_id", "gone", _once(F.split("text", "\n")).alias("lines"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    left = cut.select("doc_id", F.size("gone").alias("n_gone"), F.array_join(F.transform(stay, lambda k: F.get("lines", k)), "\n").alias("left"))
+    joined = docs.join(left, "doc_id", "left")
     return joined.select(
-        *(F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept)).alias("text") if c == "text"
-          else joined[c] for c in docs.columns),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"),
+        *(F.coalesce(left["left"], docs["text"]).alias("text") if c == "text" else docs[c] for c in docs.columns),
+        F.coalesce(left["n_gone"], F.lit(0)).alias("n_lines_removed"),
     )
