@@ -17,7 +17,16 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_POWERS: dict[int, np.ndarray] = {}
+
+
+class _Held(dict):
+    """Tables worked out so far. Functions sent to tasks leave them behind: after long texts they are very large."""
+
+    def __reduce__(self):
+        return _Held, ()
+
+
+_POWERS = _Held()
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
