@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,10 +70,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder when the path is local; remote stores need no folders."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(local_path(path), exist_ok=True)

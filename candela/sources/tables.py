@@ -17,3 +17,8 @@ def table_glob(folder: str, name: str | None) -> str:
     brackets. Without a name it is the folder itself.
     """
     return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}" if name else folder
+
+
+def start_table(spark: SparkSession, path: str, schema: str) -> None:
+    """An empty table at ``path`` unless something is there already, so that it can be read before any batch."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
