@@ -53,6 +53,22 @@ def lookback(p: IndicatorPeriods) -> int:
     )
 
 
+def _pass_columns(families: set[str], p: IndicatorPeriods) -> list[str]:
+    """What the given families take from the context pass."""
+    of = {
+        "donchian": ["donchian_high", "donchian_low", "donchian_middle", "prev_donchian_high", "prev_donchian_low"],
+        "sma": [f"sma{k}" for k in sorted(set(p.sma))],
+        "bollinger": ["bb_upper", "bb_middle", "bb_lower", "prev_bb_upper", "prev_bb_lower"],
+        "stochastic": ["stoch_k", "stoch_d"],
+        "obv": ["_sv"],
+        "atr": ["_tr", "_atr_seed"],
+        "adx": ["_pdm", "_mdm", "_p_seed", "_m_seed"],
+        "rsi": ["_gain", "_loss"],
+        "macd": [],
+    }
+    return ["prev_close", *(c for name in FAMILIES if name in families for c in of[name])]
+
+
 def _check(p: IndicatorPeriods, layout: Layout) -> None:
     need = max(lookback(p), 2 * p.adx, p.atr, p.macd_slow + p.macd_signal)
     if layout.chunk_rows < need:
@@ -138,8 +154,9 @@ def enrich(
 
     ``bars`` holds ``keys``, ``open_time`` and the five bar values, one row per
     series and open time. The result keeps every input row and adds the
-    columns of ``families`` (all 18 by default) plus ``prev_close``,
-    ``prev_donchian_high``/``low`` and ``prev_bb_upper``/``lower`` for signals.
+    columns of ``families`` (all 18 by default) plus ``prev_close`` and, with
+    their families, ``prev_donchian_high``/``low`` and ``prev_bb_upper``/``lower``
+    for signals. Nothing is computed or written for other families.
     With ``materialize`` the trailing-window pass is written to the shared
     checkpoint folder once when recurrences or running sums follow it.
     """
@@ -149,7 +166,7 @@ def enrich(
     keys = list(keys)
     cr = layout.chunk_rows
     numbered = number_bars(bars, keys, cr) if "bar_no" not in bars.columns else bars
-    df = _context_pass(numbered, keys, p, layout)
+    df = _context_pass(numbered, keys, p, layout).select(*numbered.columns, PART, *_pass_columns(fam, p))
     n = F.col("bar_no")
     materialize = materialize and bool(fam & {"obv", "atr", "adx", "rsi", "macd"})
 

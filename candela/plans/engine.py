@@ -54,8 +54,8 @@ def signals(
     layout: Layout = Layout(),
     threshold: float | None = ADX_THRESHOLD,
 ) -> DataFrame:
-    """Enriched bars with the breakout ``signal``."""
-    return with_signal(enrich(bars, keys, periods, layout), threshold)
+    """Bars with the breakout ``signal`` and the indicators that trades need: channel, ADX and ATR."""
+    return with_signal(enrich(bars, keys, periods, layout, ("donchian", "adx", "atr")), threshold)
 
 
 @dataclass
