@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.components import components
 from candela.llm.tables import written
 
-# Fingerprints may differ in this many bits. Of the five blocks of a
-# fingerprint, at least two then agree in full.
-MAX_BITS = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-LANES = 0x0001000100010001
+# Coordinates of a line's MinHash signature. Lines meet if they agree in two
+# that are PARTNER places apart, and are compared if they agree in AGREE of all.
+COORDINATES, BANDS, PARTNER, AGREE = 32, 24, 8, 6
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Eight characters from the start of each word; of unspaced scripts, four from each letter.
+FROM_WORDS = rf"(?s)(?=([{UNSPACED}]{{4}}|.{{1,8}}))(?:[{UNSPACED}]|[^ {UNSPACED}]+) ?"
+# Lines of fewer characters than SHORT_LINE have too few words for that: four characters from each place.
+FROM_ALL = r"(?s)(?=(.{1,4}))."
+SHORT_LINE = 20
+SKETCH = [f"s{k}" for k in range(COORDINATES // 8)]
 # Edit distance takes time with the square of the length; longer lines are
 # compared by their sets of words.
 LONG_LINE = 600
@@ -31,28 +35,42 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, key, print)``: a hash of every line's words in order, and their SimHash.
+def signatures(lines: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, line_no, key, size, kind, c0, c1, ...)``: for each of ``COORDINATES`` hashes, the least over a line's pieces.
 
-    Bit ``b`` of the SimHash is what most words have in bit ``b`` of their
-    hashes. The 64 counts are kept in 16 sums of four 16-bit lanes each.
+    Lines whose partners may be short or not have a signature of each kind.
     """
-    word = F.xxhash64("word")
-    lanes = [F.sum(F.shiftrightunsigned(word, k).bitwiseAND(F.lit(LANES))).alias(f"s{k}") for k in range(16)]
-    counted = lines.select("doc_id", "line_no", "key", F.explode(F.split("normal", " ")).alias("word")).groupBy(
-        "doc_id", "line_no", "key").agg(F.count("*").alias("n"), *lanes)
-    bits = F.lit(0).cast("long")
-    for k in range(16):
-        for lane in range(4):
-            ones = F.shiftrightunsigned(f"s{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            bits = bits.bitwiseOR(F.shiftleft((ones * 2 > F.col("n")).cast("long"), k + 16 * lane))
-    return counted.select("doc_id", "line_no", "key", bits.alias("print"))
+    size = F.length("normal")
+    pieces = lambda which, pattern: F.when(which, F.split(F.regexp_replace("normal", pattern, "$1\n"), "\n"))
+    kinds = F.array(pieces(size >= SHORT_LINE, FROM_WORDS), pieces(size * percent < SHORT_LINE * 100, FROM_ALL))
+    line = ["doc_id", "line_no", "key", "size", "kind"]
+    split = lines.select("doc_id", "line_no", "key", size.alias("size"), F.posexplode(kinds).alias("kind", "pieces"))
+    hashed = split.select(*line, F.explode("pieces").alias("piece")).where("piece != ''").select(*line, F.xxhash64("piece").alias("piece"))
+    return hashed.groupBy(*line).agg(*(F.min(F.hash("piece", F.lit(k))).alias(f"c{k}") for k in range(COORDINATES)))
+
+
+def _sketch(start: int) -> Column:
+    """The last bytes of eight coordinates as one number."""
+    out = F.lit(0).cast("long")
+    for k in range(8):
+        out = out.bitwiseOR(F.shiftleft(F.col(f"c{start + k}").cast("long").bitwiseAND(F.lit(0xFF)), 8 * k))
+    return out
+
 
+def _unlike(x: str, y: str) -> Column:
+    """How many of the eight bytes of two numbers differ."""
+    bits = F.col(x).bitwiseXOR(F.col(y))
+    for k in (4, 2, 1):
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, k))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
 
-def _bands() -> Column:
-    """One hash for each pair of blocks of the fingerprint ``print``."""
-    block = [F.shiftrightunsigned("print", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in BLOCKS]
-    return F.array(*(F.xxhash64(F.lit(10 * a + b), block[a], block[b]) for a, b in combinations(range(len(BLOCKS)), 2)))
+
+def _near(percent: int) -> Column:
+    """Whether the lines of a pair agree in enough coordinates, and their lengths allow the similarity."""
+    longest = F.greatest("size", "size2")
+    unlike = sum((_unlike(c, f"{c}2") for c in SKETCH), F.lit(0))
+    return (unlike <= COORDINATES - AGREE) & (
+        F.least("size", "size2") >= longest - F.floor(longest * (100 - percent) / 100))
 
 
 def _similar(docs: DataFrame, places: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -84,17 +102,18 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines_removed``.
 
     Lines end at line feeds and are compared in :func:`normal_form`. Two lines
-    are linked when these are equal, or when their SimHashes differ in at most
-    three bits and their edit distance is at most ``100 - percent`` percent of
-    the longer one (for lines of over ``LONG_LINE`` characters: when their sets
-    of words reach ``percent`` Jaccard similarity). Of each connected group the first line stays, by document
-    id and place in the text. Lines of fewer than ``min_words`` words are left
-    alone. Every document stays, even if no line of it does; null and empty
-    texts come back as they are. A column named ``n_lines_removed`` is
-    replaced. Lines of over 65,535 words are matched by equality alone.
+    are linked when these are equal, or when their edit distance is at most
+    ``100 - percent`` percent of the longer one (for lines of over
+    ``LONG_LINE`` characters: when their sets of words reach ``percent`` Jaccard similarity).
+    Candidates for the latter come from MinHash signatures over pieces of a few
+    characters, so a pair with edits spread over nearly all words may be missed.
+    Of each connected group the first line stays, by document id and place in
+    the text. Lines of fewer than ``min_words`` words are left alone. Every document stays, even if no
+    line of it does; null and empty texts come back as they are. A column named
+    ``n_lines_removed`` is replaced.
 
     A group of like lines never turns into all its pairs: each line first meets
-    the smallest one it shares a band with, and after that only lines of
+    the smallest one it shares a coordinate with, and after that only lines of
     separate groups meet.
     """
     docs = docs.drop("n_lines_removed")
@@ -102,23 +121,26 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = split.select("doc_id", "line_no", _once(normal_form(F.col("line"))).alias("normal"))
     lines = lines.where(F.size(F.split("normal", " ")) >= min_words).withColumn("key", F.xxhash64("normal"))
-    lines = written(fingerprints(lines), "lines")
-
-    places = written(lines.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.min("print").alias("print")), "lines")
-    banded = places.select(F.col("key").alias("id"), "print", F.explode(_bands()).alias("band"))
-    shared = banded.groupBy("band").agg(F.min(F.struct("id", "print")).alias("hub"), F.count("*").alias("size"))
-    banded = written(banded.join(shared.where("size > 1").select("band", "hub"), "band"), "bands")
-
-    near = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= MAX_BITS
-    stars = banded.where("id > hub.id").where(near("print", "hub.print"))
-    stars = stars.groupBy("id").agg(F.min("hub.id").alias("a")).select("a", F.col("id").alias("b"))
+    signed = written(signatures(lines, percent), "lines")
+    lines = signed.where((F.col("size") >= SHORT_LINE) == (F.col("kind") == 0)).select("doc_id", "line_no", "key")
+
+    places = written(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "lines")
+    signed = signed.join(places.select("key", "first.*"), ["key", "doc_id", "line_no"]).withColumnRenamed("key", "id")
+    bands = F.array(*(F.xxhash64(F.lit(k), f"c{k}", f"c{k + PARTNER}") for k in range(BANDS)))
+    sketches = signed.select("id", "size", "kind", *(_sketch(8 * k).alias(c) for k, c in enumerate(SKETCH)))
+    banded = signed.select("id", "kind", F.explode(bands).alias("band"))
+    shared = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
+    banded = written(banded.join(shared, "band").join(sketches, ["id", "kind"]).drop("kind"), "bands")
+
+    other = banded.select("band", *(F.col(c).alias(f"{c}2") for c in ("id", "size", *SKETCH)), F.col("hub").alias("hub2"))
+    stars = banded.where("id > hub").join(other.where("id2 = hub2"), "band").where(_near(percent))
+    stars = stars.groupBy("id").agg(F.min("id2").alias("a")).select("a", F.col("id").alias("b"))
     links = written(_similar(texts, places, stars, percent), "pairs")
 
-    placed = banded.drop("hub").join(components(links), "id", "left").withColumn("c", F.coalesce("component", "id"))
-    other = placed.select("band", F.col("id").alias("b"), F.col("c").alias("d"), F.col("print").alias("other"))
-    rest = placed.join(other, "band").where("c < d").where(near("print", "other"))
-    rest = written(rest.select(F.col("id").alias("a"), "b").distinct(), "pairs")
+    placed = banded.drop("hub").join(components(links), "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
+    other = placed.select("band", *(F.col(c).alias(f"{c}2") for c in ("id", "size", *SKETCH, "c")))
+    rest = placed.join(other, "band").where("c < c2").where(_near(percent))
+    rest = written(rest.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct(), "pairs")
     links = links.unionAll(_similar(texts, places, rest, percent))
 
     groups = components(links).select(F.col("id").alias("key"), "component")

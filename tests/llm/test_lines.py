@@ -4,6 +4,11 @@ from candela.llm.lines import without_repeated_lines
 from tests.llm.samples import SCHEMA, invented_documents, invented_words
 
 
+def letters_alone(rng, n):
+    """``n`` invented words that stay apart when digits are read as 0."""
+    return ["".join(rng.choices("abcdefghiklmnoprstu", k=7)) for _ in range(n)]
+
+
 def cleaned(spark, rows, **options):
     found = without_repeated_lines(spark.createDataFrame(rows, SCHEMA), **options)
     assert found.columns == [*(f.split()[0] for f in SCHEMA.split(", ")), "n_lines_removed"]
@@ -36,5 +41,18 @@ def test_distinct_lines_stay_and_copies_go(spark):
         assert all(len(line.split()) < 5 for line in (found[doc_id][0] or "").split("\n")), lines
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
+    rng, rows = random.Random(8), []
+    for k in range(240):
+        words = letters_alone(rng, (6, 12, 30, 70)[k % 4])
+        edited = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 6):
+            edited[at] = "z" * len(words[at])
+        rows += [(k, " ".join(words), None, None, None), (1000 + k, " ".join(edited), None, None, None)]
+    found = cleaned(spark, rows)
+    assert all(found[k][1] == 0 for k in range(240))
+    assert sum(found[1000 + k][1] for k in range(240)) >= 235
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
