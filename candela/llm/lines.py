@@ -25,9 +25,13 @@ LONG_LINE = 600
 
 
 def normal_form(line: Column) -> Column:
-    """Lower case, digits as 0, and any other run of marks and spaces as one space."""
+    """Lower case, digits as 0, and any other run of marks and spaces as one space.
+
+    Lines without letters, such as numbers and rules, keep all but the length of their spaces.
+    """
     plain = F.regexp_replace(F.lower(line), r"\p{Nd}", "0")
-    return F.trim(F.regexp_replace(plain, r"[^a-z0\p{L}\p{M}]+", " "))
+    plain = F.regexp_replace(plain, r"[^a-z0\p{L}\p{M}]+", " ")
+    return F.trim(F.when(line.rlike(r"\p{L}"), plain).otherwise(F.regexp_replace(line, r"[\s\p{Z}]+", " ")))
 
 
 def _once(value: Column) -> Column:
@@ -98,7 +102,7 @@ def _similar(docs: DataFrame, places: DataFrame, pairs: DataFrame, percent: int)
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines_removed``.
 
     Lines end at line feeds and are compared in :func:`normal_form`. Two lines
@@ -108,7 +112,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     Candidates for the latter come from MinHash signatures over pieces of a few
     characters, so a pair with edits spread over nearly all words may be missed.
     Of each connected group the first line stays, by document id and place in
-    the text. Lines of fewer than ``min_words`` words are left alone. Every document stays, even if no
+    the text. Blank lines are left alone. Every document stays, even if no
     line of it does; null and empty texts come back as they are. A column named
     ``n_lines_removed`` is replaced.
 
@@ -120,7 +124,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     texts = docs.select("doc_id", "text")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = split.select("doc_id", "line_no", _once(normal_form(F.col("line"))).alias("normal"))
-    lines = lines.where(F.size(F.split("normal", " ")) >= min_words).withColumn("key", F.xxhash64("normal"))
+    lines = lines.where(F.length("normal") > 0).withColumn("key", F.xxhash64("normal"))
     signed = written(signatures(lines, percent), "lines")
     lines = signed.where((F.col("size") >= SHORT_LINE) == (F.col("kind") == 0)).select("doc_id", "line_no", "key")
 

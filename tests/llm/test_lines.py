@@ -27,7 +27,7 @@ def test_first_of_equal_and_edited_lines_stays(spark):
         (5, None, None, None, None), (6, "", None, None, None),
     ]
     assert cleaned(spark, rows) == {
-        1: (rows[0][1], 0), 2: ("intro", 2), 3: (rows[2][1], 0), 4: ("intro\n\n", 1), 5: (None, 0), 6: ("", 0),
+        1: (rows[0][1], 0), 2: ("", 3), 3: (rows[2][1], 0), 4: ("\n", 2), 5: (None, 0), 6: ("", 0),
     }
 
 
@@ -38,7 +38,7 @@ def test_distinct_lines_stay_and_copies_go(spark):
     assert len(found) == 2 * len(rows)
     for doc_id, text, *_ in copies:
         lines = (text or "").split("\n")
-        assert all(len(line.split()) < 5 for line in (found[doc_id][0] or "").split("\n")), lines
+        assert not any(line.strip() for line in (found[doc_id][0] or "").split("\n")), lines
 
 
 def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
@@ -54,5 +54,14 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     assert sum(found[1000 + k][1] for k in range(240)) >= 235
 
 
+def test_short_lines_and_text_without_spaces(spark):
+    rows = [
+        (1, "Read more\n今日はとても良い天気ですね\n17\n-----", None, None, None),
+        (2, "read more!\n今日はとても良い天気ですね\n18\n-----\n\nOf", None, None, None),
+        (3, "今日はとても良い天気ですよ\n=====\n17", None, None, None),
+    ]
+    assert cleaned(spark, rows) == {1: (rows[0][1], 0), 2: ("18\n\nOf", 3), 3: ("=====", 2)}
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
