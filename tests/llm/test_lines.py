@@ -1,6 +1,6 @@
 import random
 
-from candela.llm.lines import without_repeated_lines
+from candela.llm.lines import LONG_LINE, without_repeated_lines
 from tests.llm.samples import SCHEMA, invented_documents, invented_words
 
 
@@ -63,5 +63,17 @@ def test_short_lines_and_text_without_spaces(spark):
     assert cleaned(spark, rows) == {1: (rows[0][1], 0), 2: ("18\n\nOf", 3), 3: ("=====", 2)}
 
 
+def test_long_lines_are_compared_alike_on_both_sides_of_a_limit(spark):
+    rng, rows = random.Random(6), []
+    for k, size in enumerate((600, LONG_LINE, 9 * LONG_LINE)):
+        words = letters_alone(rng, size // 8)
+        text = " ".join(words)
+        rows += [(k, text, None, None, None), (10 + k, text.replace(words[9], words[9] + "x" * 15, 1), None, None, None)]
+    rows += [(5, " ".join(letters_alone(rng, 70_000)), None, None, None)]
+    rows += [(15, rows[-1][1] + " and a little more", None, None, None)]
+    found = cleaned(spark, rows)
+    assert {k: n for k, (_, n) in found.items()} == {k: int(k >= 10) for k in found}
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
