@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.language_model import backoff_scores
-from candela.llm.licenses import license_matches, notices
+from candela.llm.licenses import known_licenses, licenses_held
 from candela.llm.lines import without_repeated_lines
 from candela.llm.minhash import near_duplicates
 from candela.llm.packing import packed_sequences
@@ -81,8 +81,8 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence notices that documents hold."""
-    return license_matches(read_table(spark, folder, "documents"), notices(spark))
+    """The licences whose texts or notices documents hold."""
+    return licenses_held(read_table(spark, folder, "documents"), known_licenses(spark))
 
 
 def document_toxicity(spark: SparkSession, folder: str, per_class: int = 1500) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +28,39 @@ NOTICES = {
            "the following conditions are met",
     "GPL permission": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                       "General Public License as published by the Free Software Foundation",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+# Full licence texts, one file each, and names.tsv with the names that notices call licences by.
+TEXTS = Path(__file__).with_name("license_texts")
+VERBS = ("licensed", "released", "distributed", "available", "published", "provided", "made available")
+LEADS = ("under", "under the", "under a", "under the terms of the")
+
 
 def notices(spark: SparkSession) -> DataFrame:
     """``(template_id, text)`` of the built-in notices."""
     return spark.createDataFrame(list(NOTICES.items()), "template_id string, text string")
 
 
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """``(template_id, text, license)``: the notices, full texts and usual wordings of common licences."""
+    found = [(name, text) for name, text in NOTICES.items()]
+    found += [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    for line in (TEXTS / "names.tsv").read_text("utf-8").splitlines():
+        license, name = line.split("\t")
+        found += [(license, f"{verb} {lead} {name}") for verb in VERBS for lead in LEADS]
+    rows = [(str(k), text, license) for k, (license, text) in enumerate(found)]
+    return spark.createDataFrame(rows, "template_id string, text string, license string")
+
+
+def licenses_held(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """:func:`license_matches` with the best match for each ``license`` of ``known``, named in ``template_id``."""
+    best = F.max(F.struct("containment", (-F.col("first_word")).alias("back"))).alias("best")
+    matches = license_matches(docs, known).join(F.broadcast(known.select("template_id", "license")), "template_id")
+    return matches.groupBy("doc_id", F.col("license").alias("template_id")).agg(best).select(
+        "doc_id", "template_id", "best.containment", (-F.col("best.back")).alias("first_word"))
+
+
 def _once(value: Column) -> Column:
     """``value`` as a row of its own, so that no later expression works it out again for each element."""
     return F.explode(F.array(value))

@@ -1,6 +1,6 @@
 import random
 
-from candela.llm.licenses import NOTICES, license_matches, notices
+from candela.llm.licenses import NOTICES, known_licenses, license_matches, licenses_held, notices
 from tests.llm.samples import SCHEMA, invented_documents, invented_words
 
 
@@ -24,6 +24,27 @@ def test_partial_copies_need_four_fifths(spark):
     assert {r.doc_id for r in found} == {k for k in range(len(words)) if 100 * (shingles - k) >= 80 * shingles}
 
 
+def test_usual_wordings_and_full_texts(spark):
+    # Notices made up for the test.
+    wordings = {
+        "MIT": "My tool is licensed under the MIT License, see the file.",
+        "CC-BY-SA-4.0": "All pictures: licensed under CC BY-SA 4.0 unless noted",
+        "LGPL-2.1": "You may copy it; it is distributed under the terms of the GNU Lesser General Public License, version 2.1 or later",
+        "MPL-2.0": "This Source Code Form is made available under the Mozilla Public License, v. 2.0.",
+        "CC0-1.0": "The data are released under CC0 1.0 Universal by us",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "
+               "\"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF "
+               "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+               "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, "
+               "WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE",
+        "Unlicense": "This is free and unencumbered software released into the public domain. " * 2,
+    }
+    rows = [(k, text, None, None, None) for k, text in enumerate(wordings.values())]
+    found = {(r.doc_id, r.template_id) for r in licenses_held(spark.createDataFrame(rows, SCHEMA), known_licenses(spark)).collect()}
+    assert set(enumerate(wordings)) <= found
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert license_matches(none, notices(spark)).collect() == []
