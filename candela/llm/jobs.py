@@ -63,8 +63,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How predictable each document is from the word pairs of all the others."""
-    return backoff_scores(read_table(spark, folder, "documents"))
+    """How predictable each document is from the runs of up to three words of all the others."""
+    return backoff_scores(read_table(spark, folder, "documents"), order=3)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from candela.llm.language_model import backoff_scores
+from candela.llm.jobs import document_model_scores
 from tests.llm.samples import SCHEMA, invented_documents
 
 
@@ -34,5 +35,12 @@ def test_scores_equal_plain_counting(spark, order):
         assert (r.mean_log_score is None) == (not words)
 
 
+def test_known_pairs_in_a_new_order_score_less(spark, tmp_path):
+    texts = ["a b x", "a b x", "c b d", "c b d", "a b x", "a b d"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.log_score for r in document_model_scores(spark, str(tmp_path)).collect()}
+    assert found[5] < found[4] - 0.5
+
+
 def test_empty_table(spark):
     assert backoff_scores(spark.createDataFrame([], SCHEMA)).collect() == []
