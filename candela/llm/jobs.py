@@ -15,8 +15,12 @@ from candela.llm.packing import packed_sequences
 from candela.llm.patterns import benchmark_overlap, matched_words
 from candela.llm.quality import quality_verdicts
 from candela.llm.repeats import repeated_passages
+from candela.llm.search import ranked_documents
+from candela.llm.tables import written
 from candela.llm.tokenfiles import read_token_files, write_token_files
 from candela.llm.toxicity import labelled_sample, toxicity_scores, train
+from candela.llm.vector_codes import code_text, codebooks_digest, encoded_vectors, scaled_vectors, train_codebooks
+from candela.llm.warc import archived_records, page_records, payload_facts, store_records
 from candela.session import run_folder
 from candela.sources.tables import read_table
 
@@ -95,3 +99,27 @@ def document_toxicity(spark: SparkSession, folder: str, per_class: int = 1500) -
     texts, toxic = labelled_sample(docs, read_table(spark, folder, "labels").where(~held_out), "toxic", per_class)
     return toxicity_scores(docs, train(texts, toxic)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, and list what the archive holds of each."""
+    pages, target = read_table(spark, folder, "pages"), run_folder(spark, "warc_archive")
+    html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
+    store_records(page_records(pages), pages.select(html.alias("payload")), target)
+    return payload_facts(archived_records(spark, target))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as codes of four bytes, with the error that this brings, for each vector and each label."""
+    vectors = scaled_vectors(read_table(spark, folder, "embeddings"), keep=["label"])
+    books = train_codebooks(vectors)
+    codes = written(encoded_vectors(vectors, books, keep=["label"]), "vector_codes")
+    per_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(per_label, codes["label"].eqNullSafe(per_label["of"])).select(
+        "vec_id", code_text().alias("code"), "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256")
+    )

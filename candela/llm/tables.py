@@ -1,4 +1,4 @@
-"""Written work tables in the shared folder, used to cut lineage between steps."""
+"""Written work tables in the shared folder, used to cut lineage between steps, and joins that stand hot keys."""
 
 from __future__ import annotations
 
@@ -25,3 +25,16 @@ def written(df: DataFrame, job: str, parts: tuple[str, ...] = ()) -> DataFrame:
 def text_bytes(df: DataFrame, column: str = "text") -> int:
     """The total UTF-8 length of a text column, for choosing partition counts."""
     return df.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
+def join_classes(rows: DataFrame, classes: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """``rows`` joined to ``classes``, which has one row for each ``key`` and counts its rows in ``rows_of_key``.
+
+    Keys that hold over one in ``share`` of all rows would each fill a task.
+    There can be at most ``share`` of them, so these classes are broadcast,
+    and only the other keys' rows are shuffled.
+    """
+    limit = (classes.agg(F.sum("rows_of_key")).first()[0] or 0) / share
+    hot = F.broadcast(classes.where(F.col("rows_of_key") > limit))
+    rare = rows.join(hot.select(key), key, "left_anti").join(classes.where(F.col("rows_of_key") <= limit), key)
+    return rows.join(hot, key).unionByName(rare).drop("rows_of_key")
