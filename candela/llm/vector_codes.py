@@ -22,44 +22,52 @@ from pyspark.sql import functions as F
 
 from candela.llm.tables import written
 
-# Squared distances of larger components would not fit 64 bits.
-LARGEST = 1 << 27
+# Squared distances of larger components would not be exact.
+LARGEST = 1 << 22
+ROWS, ENTRIES = 256, 16
 
 
 def nearest(parts: np.ndarray, book: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``parts``, the nearest row of ``book`` and its squared distance; ties go to the lower index."""
-    n, width = parts.shape
-    order = np.argsort(book.sum(1), kind="stable")
-    entries, sums = book[order], book[order].sum(1)
-    own = parts.sum(1)
-    best = np.full(n, np.iinfo(np.int64).max)
-    index = np.full(n, len(book))
-    start = np.searchsorted(sums, own)
-    sides = [(start, 1, np.arange(n)), (start - 1, -1, np.arange(n))]
-    for step in range(len(book)):
-        for side, (first, sign, rows) in enumerate(sides):
-            at = first[rows] + sign * step
-            inside = (at >= 0) & (at < len(book))
-            rows, at = rows[inside], at[inside]
+    """For each row of ``parts``, the nearest row of ``book`` and its squared distance; ties go to the lower index.
+
+    Rows are taken in order of their sums, ``ROWS`` at a time, and walk outward
+    together, ``ENTRIES`` at a time on either side, until no row of them can
+    gain. All values are whole and below 2**53, so doubles hold them exactly.
+    """
+    width, order = parts.shape[1], np.argsort(book.sum(1), kind="stable")
+    entries, index = book[order].astype(float), np.zeros(len(parts), np.int64)
+    sums, squares, best = entries.sum(1), (entries**2).sum(1), np.full(len(parts), np.inf)
+    by_sum = np.argsort(parts.sum(1), kind="stable")
+    for lo in range(0, len(parts), ROWS):
+        rows = by_sum[lo:lo + ROWS]
+        x = parts[rows].astype(float)
+        own, own_squares = x.sum(1), (x**2).sum(1)
+        distance, found = best[rows], index[rows]
+        below = above = int(np.searchsorted(sums, own[len(own) // 2]))
+        while True:
             # A bound equal to the best distance may hide an equally near entry of a lower index.
-            gap = own[rows] - sums[at]
-            near = -(-gap * gap // width) <= best[rows]
-            rows, at = rows[near], at[near]
-            sides[side] = first, sign, rows
-            away = parts[rows] - entries[at]
-            distance = np.einsum("ij,ij->i", away, away)
-            nearer = (distance < best[rows]) | ((distance == best[rows]) & (order[at] < index[rows]))
-            best[rows[nearer]], index[rows[nearer]] = distance[nearer], order[at[nearer]]
-        if not any(len(rows) for _, _, rows in sides):
-            break
-    return index, best
+            up = above < len(book) and (np.maximum(sums[above] - own, 0) ** 2 / width <= distance).any()
+            down = below > 0 and (np.maximum(own - sums[below - 1], 0) ** 2 / width <= distance).any()
+            if not (up or down):
+                break
+            first, last = (max(below - ENTRIES, 0) if down else below), (min(above + ENTRIES, len(book)) if up else above)
+            for some in (slice(first, below), slice(above, last)):
+                if some.start < some.stop:
+                    each = own_squares[:, None] + squares[some] - 2 * (x @ entries[some].T)
+                    least = each.min(1)
+                    at = np.where(each == least[:, None], order[some], len(book)).min(1)
+                    nearer = (least < distance) | ((least == distance) & (at < found))
+                    distance, found = np.where(nearer, least, distance), np.where(nearer, at, found)
+            below, above = first, last
+        best[rows], index[rows] = distance, found
+    return index, best.astype(np.int64)
 
 
 def scaled_vectors(vectors: DataFrame, column: str = "embedding", scale: int = 1024, keep: Sequence[str] = ()) -> DataFrame:
     """``(vec_id, vector, *keep)`` with components ``floor(scale * x)``, written once.
 
     Vectors that are null, or hold a null or non-finite component or one of
-    over 2**27 once scaled, are left out, as are those shorter than the longest.
+    over 2**22 once scaled, are left out, as are those shorter than the longest.
     """
     x = F.transform(column, lambda v: F.floor(v.cast("double") * scale))
     usable = F.forall(column, lambda v: F.coalesce(F.abs(v.cast("double") * scale) <= LARGEST, F.lit(False)))
