@@ -11,8 +11,8 @@ task, so the jobs here lay a series out in three steps instead:
 * ``with_context`` cuts the numbered series into chunks of ``chunk_rows`` rows
   and copies the last ``lookback`` rows of each chunk into the next one, so
   trailing-window functions over a chunk see the rows they need.
-* ``running`` folds a column over the whole series (sum, product, max, last
-  non-null, or min over the rows that follow): a window inside each chunk
+* ``running`` folds a column over the whole series (sum, product, max or last
+  non-null): a window inside each chunk
   plus a carry from the per-chunk totals of the earlier chunks.
 """
 
@@ -120,7 +120,6 @@ _LOCAL = {
     "product": lambda c: F.product(c),
     "max": lambda c: F.max(c),
     "last": lambda c: F.last(c, ignorenulls=True),
-    "next_min": lambda c: F.min(c),
 }
 
 
@@ -137,14 +136,12 @@ def running(
     """Fold ``value`` along each series into ``out`` without a whole-series window.
 
     ``df`` holds one row per position with ``part`` = its chunk. ``how`` is
-    ``sum``, ``product``, ``max`` or ``last`` (last non-null so far), or
-    ``next_min`` (smallest value at this row or any later one). The result
+    ``sum``, ``product``, ``max`` or ``last`` (last non-null so far). The result
     is null where nothing has been seen yet (``sum`` of nothing is 0). With
     ``exclusive`` the current row is left out of its own fold.
     """
     keys = list(keys)
-    forward = how != "next_min"
-    w = Window.partitionBy(*keys, part).orderBy(F.col(pos) if forward else F.col(pos).desc())
+    w = Window.partitionBy(*keys, part).orderBy(pos)
     w = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     local = df.withColumn("_loc", _LOCAL[how](F.col(value)).over(w))
     if how == "last":
@@ -152,7 +149,7 @@ def running(
     else:
         total = _LOCAL[how](F.col(value))
     totals = local.groupBy(*keys, part).agg(total.alias("_tot"))
-    wc = Window.partitionBy(*keys).orderBy(F.col(part) if forward else F.col(part).desc())
+    wc = Window.partitionBy(*keys).orderBy(part)
     wc = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, part, _LOCAL[how](F.col("_tot")).over(wc).alias("_carry"))
     joined = local.join(carry, [*keys, part], "left")
@@ -163,8 +160,6 @@ def running(
         res = F.when(car.isNull(), loc).when(loc.isNull(), car).otherwise(car * loc)
     elif how == "max":
         res = F.greatest(car, loc)
-    elif how == "last":
-        res = F.coalesce(loc, car)
     else:
-        res = F.least(car, loc)
+        res = F.coalesce(loc, car)
     return joined.withColumn(out, res).drop("_loc", "_carry")

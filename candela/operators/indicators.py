@@ -28,6 +28,7 @@ from candela.functions.series import (
     with_context,
 )
 from candela.functions.smoothing import DEFAULT_BLOCK_ROWS, Recurrence, smooth
+from candela.session import checkpoint
 
 BAR_COLS = ("open", "high", "low", "close", "volume")
 FAMILIES = ("donchian", "sma", "bollinger", "stochastic", "obv", "atr", "adx", "rsi", "macd")
@@ -173,7 +174,7 @@ def enrich(
     if materialize:
         # Later passes branch (block ends, carries); reading one written copy
         # keeps each branch from re-running the window pass above.
-        df = _written(df)
+        df = checkpoint(df)
 
     need1 = fam & {"atr", "adx", "rsi", "macd"}
     if need1:
@@ -221,13 +222,6 @@ def enrich(
     return df
 
 
-def _written(df: DataFrame) -> DataFrame:
-    from candela.session import work_root
-
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def indicator_columns(periods: IndicatorPeriods = IndicatorPeriods()) -> list[str]:
     """The 18 indicator names in published order (SMA names follow the periods)."""
     cols = list(INDICATOR_COLUMNS)

@@ -9,12 +9,8 @@ follows from set operations:
   search descends a tree of per-block close minima and maxima (fan-out 64),
   so each candidate meets at most a few hundred rows whatever the holding
   time, and a hot series is spread over many join keys.
-* ``taken_trades``: one position at a time. A candidate is taken when it is
-  the first candidate after the exit of the previous taken trade. Runs with
-  a bounded number of candidates are scanned in order in one task; beyond
-  that bound each candidate links to the candidate that would follow it and
-  the taken chain, the path from the first candidate, is found by pointer
-  doubling in ``log2(candidates)`` rounds of joins.
+* :func:`candela.operators.positions.one_at_a_time` then picks the entries
+  taken when only one position may be open.
 * ``size_trades``: the balance compounds as ``initial * prod(1 + f * R)``,
   a running product over the taken trades.
 
@@ -31,8 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.series import DEFAULT_CHUNK_ROWS, PART, chunk_of, number_rows, running
-from candela.session import work_root
+from candela.functions.series import DEFAULT_CHUNK_ROWS, PART, chunk_of, running
 
 FANOUT_BITS = 6
 LEVELS = 4
@@ -175,126 +170,6 @@ def first_exit(
     return out.withColumn("exit_type", exit_type)
 
 
-def next_candidate(sig: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For every bar, the bar number of the first entry candidate at or after it (or null)."""
-    cand = F.when((F.col("signal") != 0) & (F.col("atr") > 0), F.col("bar_no"))
-    marked = sig.select(*keys, "bar_no", PART, cand.alias("_c"))
-    return running(marked, keys, "_c", "_nc", "next_min").select(*keys, "bar_no", "_nc")
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def chain_from_first(links: DataFrame, run_keys: Sequence[str], node: str = "_e", nxt: str = "_nxt") -> DataFrame:
-    """Nodes on the path that starts at each run's smallest node and follows ``nxt``.
-
-    Pointer doubling: jump tables ``J_k = J_{k-1} o J_{k-1}`` hold the node
-    ``2**k`` steps ahead; the path is then grown from its start by adding,
-    for k from high to low, the ``2**k``-step successors of every node found
-    so far. Rounds are ``log2`` of the longest run; every table is
-    checkpointed to the shared folder, which keeps plans short and lets a
-    lost executor's work be read back instead of recomputed.
-    """
-    run_keys = list(run_keys)
-    links = checkpoint(links.select(*run_keys, node, nxt))
-    longest = links.groupBy(*run_keys).count().agg(F.max("count")).first()[0] or 0
-    rounds = int(longest).bit_length()
-    jumps = [links.where(F.col(nxt).isNotNull())]
-    for _ in range(1, rounds):
-        a = jumps[-1]
-        b = a.select(*run_keys, F.col(node).alias(nxt), F.col(nxt).alias("_n2"))
-        jumps.append(checkpoint(a.join(b, [*run_keys, nxt]).select(*run_keys, node, F.col("_n2").alias(nxt))))
-    path = links.groupBy(*run_keys).agg(F.min(node).alias(node))
-    for k in reversed(range(rounds)):
-        step = path.join(jumps[k], [*run_keys, node]).select(*run_keys, F.col(nxt).alias(node))
-        path = checkpoint(path.unionByName(step))
-    return path
-
-
-# Runs with at most this many candidates pick their trades in one task.
-GREEDY_MAX_CANDIDATES = 50_000
-
-
-def pick_trades(
-    links: DataFrame,
-    run_keys: Sequence[str],
-    max_greedy: int = GREEDY_MAX_CANDIDATES,
-    longest: int | None = None,
-) -> DataFrame:
-    """Entry bars of the trades taken per run, one position at a time.
-
-    ``links`` holds one row per candidate with its entry ``_e``, exit ``_x``
-    and the next candidate ``_nxt`` after that exit. ``longest`` bounds the
-    candidates of any run when the caller knows it; otherwise it is counted.
-    Runs of at most
-    ``max_greedy`` candidates are scanned in order inside one task
-    (``applyInPandas``, a bounded group); larger runs follow the pointer-
-    doubling path, which spreads any run over the whole cluster.
-    """
-    run_keys = list(run_keys)
-
-    # Defined here so the function travels to the Python workers by value.
-    def scan(pdf):
-        """One run's candidates in entry order: keep each that starts after the last kept exit."""
-        import pandas as pd
-
-        pdf = pdf.sort_values("_e")
-        keep = []
-        last = None
-        for e, x in zip(pdf["_e"].to_numpy(), pdf["_x"].to_numpy()):
-            if last is None or e > last:
-                keep.append(True)
-                if pd.isna(x):
-                    keep.extend([False] * (len(pdf) - len(keep)))
-                    break
-                last = x
-            else:
-                keep.append(False)
-        return pdf[keep]
-
-    links = links.select(*run_keys, "_e", "_x", "_nxt")
-    if longest is None:
-        links = checkpoint(links)
-    sizes = links.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_n"))
-    if longest is None:
-        longest = sizes.agg(F.max("_n")).first()[0] or 0
-    schema = links.select(*run_keys, "_e", "_x").schema
-    small = links.select(*run_keys, "_e", "_x")
-    if longest > max_greedy:
-        small = small.join(sizes.where(F.col("_n") <= max_greedy).drop("_n"), run_keys, "left_semi")
-    picked = small.groupBy(*run_keys).applyInPandas(scan, schema).select(*run_keys, "_e")
-    if longest > max_greedy:
-        big = links.join(sizes.where(F.col("_n") > max_greedy).drop("_n"), run_keys, "left_semi")
-        picked = picked.unionByName(chain_from_first(big, run_keys))
-    return picked
-
-
-def taken_trades(
-    exits: DataFrame,
-    sig: DataFrame,
-    keys: Sequence[str],
-    run_keys: Sequence[str],
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-) -> DataFrame:
-    """Candidates actually traded with one position at a time, numbered ``seq`` per run."""
-    keys, run_keys = list(keys), list(run_keys)
-    nc = next_candidate(sig, keys).withColumnRenamed("bar_no", "_after")
-    links = exits.select(*run_keys, "_e", "_x", (F.col("_x") + 1).alias("_after")).join(
-        nc, [*keys, "_after"], "left"
-    )
-    links = links.select(*run_keys, "_e", "_x", F.col("_nc").alias("_nxt"))
-    cand = (F.col("signal") != 0) & (F.col("atr") > 0)
-    longest = sig.groupBy(*keys).agg(F.count_if(cand).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    path = pick_trades(links, run_keys, longest=longest)
-    taken = exits.join(path, [*run_keys, "_e"], "left_semi")
-    return number_rows(taken, run_keys, ["_e"], chunk_of(F.col("_e"), chunk_rows), out="_seq").withColumn(
-        "seq", F.col("_seq").cast("int")
-    ).drop("_seq")
-
-
 def size_trades(taken: DataFrame, run_keys: Sequence[str], chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Balance before, position size, pnl and balance after for every taken trade.
 

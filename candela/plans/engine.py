@@ -22,16 +22,9 @@ from candela.functions.series import PART
 from candela.operators.indicators import Layout, enrich
 from candela.operators.metrics import performance, score, trade_aggregates
 from candela.operators.signals import with_signal
-from candela.operators.trades import (
-    BRACKET,
-    SIZING,
-    bracket_levels,
-    candidates,
-    checkpoint,
-    first_exit,
-    size_trades,
-    taken_trades,
-)
+from candela.operators.positions import one_at_a_time
+from candela.operators.trades import BRACKET, SIZING, bracket_levels, candidates, first_exit, size_trades
+from candela.session import checkpoint
 
 # Columns that name a parameter combination when runs come as a table.
 RUN_IDS = ("grid_id", "combo_id")
@@ -98,8 +91,7 @@ def run_engine(
     """
     keys = list(keys)
     table, consts = _runs_table(runs)
-    # The signal table feeds candidates, the exit search, the candidate index
-    # and the bar counts; writing it once keeps each of those from re-running
+    # The signal table feeds candidates, the exit search and the bar counts; writing it once keeps each of those from re-running
     # the indicator job and keeps the plans short.
     keep = [*keys, "bar_no", PART, "open_time", "close", "atr", "signal"]
     sig = checkpoint(sig.select(*keep))
@@ -119,7 +111,7 @@ def run_engine(
     rk = [*keys, *BRACKET]
     cands = bracket_levels(cands)
     exits = first_exit(cands, sig.select(*keys, "bar_no", "open_time", "close"), keys, rk)
-    taken = taken_trades(exits, sig, keys, rk, layout.chunk_rows)
+    taken = one_at_a_time(exits, rk)
     if table is None:
         rr = [*rk, *SIZING]
         sized_in = taken.withColumns({c: lit[c] for c in SIZING})

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.operators.indicators import Layout
-from candela.operators.trades import first_exit, pick_trades
+from candela.operators.positions import one_at_a_time
+from candela.operators.trades import first_exit
 from candela.plans.engine import run_engine
 
 SIG_SCHEMA = "symbol string, interval string, bar_no bigint, open_time timestamp, close double, atr double, signal int"
@@ -78,20 +79,19 @@ def test_exit_search_matches_brute_force(spark):
         assert got[e] == _brute_exit(closes, e, lo, hi), e
 
 
-def test_pointer_doubling_equals_ordered_scan(spark):
+@pytest.mark.parametrize("block", [1, 16, 1024])
+def test_taken_entries_match_ordered_scan(spark, block):
     rnd = random.Random(11)
-    rows = []
-    for run in range(4):
-        entries = sorted(rnd.sample(range(1, 400), 60))
-        for e in entries:
-            x = None if rnd.random() < 0.05 else e + rnd.randint(1, 40)
-            rows.append((f"R{run}", e, x))
-    links = []
-    for run, e, x in rows:
-        later = [e2 for r2, e2, _ in rows if r2 == run and x is not None and e2 > x]
-        links.append((run, e, x, min(later) if later else None))
-    df = spark.createDataFrame(links, "run string, _e bigint, _x bigint, _nxt bigint")
-    scan = sorted((r["run"], r["_e"]) for r in pick_trades(df, ["run"]).collect())
-    doubled = sorted((r["run"], r["_e"]) for r in pick_trades(df, ["run"], max_greedy=0).collect())
-    assert scan == doubled
-    assert len(scan) > 4
+    rows, want = [], []
+    for run, longest in [("short", 3), ("mixed", 40), ("long", 900), ("open", 20)]:
+        last, seq = -1, 0
+        for e in sorted(rnd.sample(range(3000), 700)):
+            x = None if run == "open" and e > 1500 else e + rnd.randint(1, longest)
+            rows.append((run, e, x, e * 2))
+            if last is not None and e > last:
+                seq, last = seq + 1, x
+                want.append((run, e, x, e * 2, seq))
+    df = spark.createDataFrame(rows, "run string, _e bigint, _x bigint, other bigint").repartition(3)
+    got = one_at_a_time(df, ["run"], block).select("run", "_e", "_x", "other", "seq").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+    assert one_at_a_time(df.limit(0), ["run"], block).count() == 0
