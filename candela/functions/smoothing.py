@@ -14,8 +14,8 @@ blocks of ``block_rows`` rows:
 3. The value carried into block ``b`` is ``sum_j E[b-j] * D**(j-1)`` with
    ``D = d**B``; terms stop only where ``D**j`` is 0 as a double. Ratios of two
    smoothed series (RSI, ADX) thus stay right through long flat stretches,
-   where both parts are tiny. Each block end is copied to the next ``J`` block
-   ids and summed per target block: a small, evenly keyed aggregate.
+   where both parts are tiny. The sum is folded over a trailing window of the
+   block ends, a table of one row per block.
 4. ``y = local + d**k * carry``.
 
 Blocks nest inside the chunks of :mod:`candela.functions.series`, so steps 1
@@ -102,25 +102,17 @@ def smooth(
             for i in chained
         ]
     )
+    # Positions have no gaps, so the blocks before one are the rows before it.
     terms = max(carry_terms(recs[i].decay, block_rows) for i in chained)
-    j = F.col("_j")
-    shifted = ends.withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(terms)))).select(
-        *keys,
-        (F.col("_sb") + j).alias("_tb"),
-        *[
-            (F.col(f"_e{i}") * F.pow(F.lit(recs[i].decay ** block_rows), (j - 1).cast("double"))).alias(f"_e{i}")
-            for i in chained
-        ],
-    )
-    carries = (
-        shifted.groupBy(*keys, F.floor(F.col("_tb") / per_chunk).cast("bigint").alias(PART), "_tb")
-        .agg(*[F.sum(f"_e{i}").alias(f"_c{i}") for i in chained])
-        .groupBy(*keys, PART)
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct("_tb", F.struct(*[F.col(f"_c{i}") for i in chained])))
-            ).alias("_cm")
-        )
+    before = Window.partitionBy(*keys).orderBy("_sb").rowsBetween(-terms, -1)
+    earlier = ends.select(*keys, PART, "_sb", F.collect_list(F.struct(*[f"_e{i}" for i in chained])).over(before).alias("_ends"))
+
+    def carried(i: int) -> Column:
+        step = F.lit(recs[i].decay ** block_rows)
+        return F.aggregate("_ends", F.lit(0.0), lambda acc, end: acc * step + end[f"_e{i}"]).alias(f"_c{i}")
+
+    carries = earlier.groupBy(*keys, PART).agg(
+        F.map_from_entries(F.collect_list(F.struct("_sb", F.struct(*[carried(i) for i in chained])))).alias("_cm")
     )
     joined = local.join(carries, [*keys, PART], "left")
     out = joined

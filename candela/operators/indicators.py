@@ -158,16 +158,19 @@ def enrich(
     columns of ``families`` (all 18 by default) plus ``prev_close`` and, with
     their families, ``prev_donchian_high``/``low`` and ``prev_bb_upper``/``lower``
     for signals. Nothing is computed or written for other families.
-    With ``materialize`` the trailing-window pass is written to the shared
-    checkpoint folder once when recurrences or running sums follow it.
+    With ``materialize`` the bars are written to the shared checkpoint folder
+    once before they are numbered, and so is the trailing-window pass when
+    recurrences or running sums follow it.
     """
     p = periods
     fam = set(families)
     _check(p, layout)
     keys = list(keys)
     cr = layout.chunk_rows
-    numbered = number_bars(bars, keys, cr) if "bar_no" not in bars.columns else bars
-    df = _context_pass(numbered, keys, p, layout).select(*numbered.columns, PART, *_pass_columns(fam, p))
+    if "bar_no" not in bars.columns:
+        # Numbering reads the bars twice, once to count them; a written copy keeps their source from being read again.
+        bars = number_bars(checkpoint(bars) if materialize else bars, keys, cr)
+    df = _context_pass(bars, keys, p, layout).select(*bars.columns, PART, *_pass_columns(fam, p))
     n = F.col("bar_no")
     materialize = materialize and bool(fam & {"obv", "atr", "adx", "rsi", "macd"})
 
