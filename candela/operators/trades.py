@@ -127,27 +127,22 @@ def first_exit(
         .agg(F.min(F.struct("_lvl", "_id")).alias("_h"))
         .select(*cand_cols, F.col("_h._lvl").alias("_lvl"), F.col("_h._id").alias("_id"))
     )
-    # Descend one level per step. Rows already at a bar (level 0) find no
-    # child and pass through the left join unchanged.
+    # Descend one level per step: rows at this level move to their first child
+    # with a crossing, the others stay. Each step reads one level of the tree.
     cur = hits
-    for _ in range(top):
-        child = tree.where(F.col("_salt") == 0).select(
-            *keys,
-            (F.col("_lvl") + 1).alias("_lvl"),
-            F.col("_par").alias("_id"),
-            F.col("_id").alias("_cid"),
-            "_mn",
-            "_mx",
+    for lvl in range(top, 0, -1):
+        child = tree.where((F.col("_lvl") == lvl - 1) & (F.col("_salt") == 0)).select(
+            *keys, F.lit(lvl).alias("_lvl"), F.col("_par").alias("_id"), F.col("_id").alias("_cid"), "_mn", "_mx"
         )
         j = cur.join(child, [*keys, "_lvl", "_id"], "left")
-        cid = F.when(_crossing(), F.col("_cid"))
+        here = F.col("_lvl") == lvl
         cur = (
             j.groupBy(*cand_cols, "_lvl", "_id")
-            .agg(F.min(cid).alias("_cid"))
+            .agg(F.min(F.when(_crossing(), F.col("_cid"))).alias("_cid"))
             .select(
                 *cand_cols,
-                F.greatest(F.col("_lvl") - 1, F.lit(0)).alias("_lvl"),
-                F.when(F.col("_lvl") == 0, F.col("_id")).otherwise(F.col("_cid")).alias("_id"),
+                F.when(here, F.lit(lvl - 1)).otherwise(F.col("_lvl")).alias("_lvl"),
+                F.when(here, F.col("_cid")).otherwise(F.col("_id")).alias("_id"),
             )
         )
     exit_bars = bars.select(
