@@ -29,9 +29,6 @@ from candela.session import checkpoint
 # Columns that name a parameter combination when runs come as a table.
 RUN_IDS = ("grid_id", "combo_id")
 
-# Grids up to this many combinations are broadcast to every task.
-BROADCAST_RUNS = 100_000
-
 DEFAULT_PARAMS = {
     "sl_multiplier": DEFAULT_RISK.sl_multiplier,
     "tp_multiplier": DEFAULT_RISK.tp_multiplier,
@@ -107,7 +104,7 @@ def run_engine(
         if keyed:
             cands = base.join(br, keys)
         else:
-            cands = base.crossJoin(F.broadcast(br) if table.count() <= BROADCAST_RUNS else br)
+            cands = base.crossJoin(br)
     rk = [*keys, *BRACKET]
     cands = bracket_levels(cands)
     exits = first_exit(cands, sig.select(*keys, "bar_no", "open_time", "close"), keys, rk)
@@ -122,9 +119,9 @@ def run_engine(
         cols = [*(keys if keyed else []), *ids, *BRACKET, *SIZING]
         t = table.select(*cols)
         on = [*(keys if keyed else []), *BRACKET]
-        small = not keyed and table.count() <= BROADCAST_RUNS
-        sized_in = taken.join(F.broadcast(t) if small else t, on)
-        run_rows = series.join(t, keys) if keyed else series.crossJoin(F.broadcast(t) if small else t)
+        # Spark broadcasts the grid if it is small by its own estimate.
+        sized_in = taken.join(t, on)
+        run_rows = series.join(t, keys) if keyed else series.crossJoin(t)
     sized = size_trades(sized_in, rr, layout.chunk_rows)
     metrics = performance(run_rows, trade_aggregates(sized, rr, layout.chunk_rows), rr, periods_per_year)
     metrics = metrics.withColumn("score", score())

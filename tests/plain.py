@@ -44,9 +44,9 @@ def plain_signals(bars: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return signal, atr
 
 
-def sequential_backtest(bars: pd.DataFrame, initial=10000.0, f=0.02, sl=2.0, tp=3.0):
-    """The six metrics of a series, and its equity on every bar, by walking through the bars once."""
-    signal, atr = plain_signals(bars)
+def sequential_backtest(bars: pd.DataFrame, initial=10000.0, f=0.02, sl=2.0, tp=3.0, signals=None):
+    """The six metrics of a series, by walking through the bars once; ``signals`` default to those of these bars alone."""
+    signal, atr = signals or plain_signals(bars)
     c = bars["close"].to_numpy()
     balance, pos, trades, equity = initial, None, [], []
     for i in range(len(c)):
