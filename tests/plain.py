@@ -80,3 +80,23 @@ def sequential_backtest(bars: pd.DataFrame, initial=10000.0, f=0.02, sl=2.0, tp=
         max_drawdown=abs(((eq - eq.cummax()) / eq.cummax()).min()),
         sharpe_ratio=None if not sd or np.isnan(sd) else math.sqrt(252) * ret.mean() / sd,
     )
+
+
+def plain_trades(bars: pd.DataFrame, balance=10000.0, f=0.02, sl=2.0, tp=3.0):
+    """A series' trades with position sizes, one at a time; an open one ends in nulls."""
+    signal, atr = plain_signals(bars)
+    c, t, i, seq = bars["close"].to_numpy(), bars["open_time"], 0, 0
+    while i < len(c):
+        if (d := signal[i]) and atr[i] > 0:
+            stop, target, seq = c[i] - d * sl * atr[i], c[i] + d * tp * atr[i], seq + 1
+            size = balance * f / abs(c[i] - stop)
+            row = (seq, t[i], "BUY" if d == 1 else "SELL", c[i], stop, target, size)
+            x = next((k for k in range(i + 1, len(c)) if (c[k] - stop) * d <= 0 or (c[k] - target) * d >= 0), None)
+            if x is None:
+                yield (*row, None, None, None, None, None)
+                return
+            pnl = d * (c[x] - c[i]) * size
+            balance += pnl
+            yield (*row, t[x], c[x], "stop_loss" if (c[x] - stop) * d <= 0 else "take_profit", pnl, balance)
+            i = x
+        i += 1
