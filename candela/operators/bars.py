@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from candela.config import INTERVAL_MS, SERIES
 from candela.functions.series import DEFAULT_CHUNK_ROWS, chunk_window, interval_ms, native, number_bars, with_context
 
-BAR_VALUES = ("open", "high", "low", "close", "volume")
 
 
 def utc_midnight(day: str | dt.date | None) -> Column | None:
@@ -47,8 +46,8 @@ def select_range(
     return bars.where(cond)
 
 
-def resample(bars: DataFrame, source: str = "1m", target: str = "1h") -> DataFrame:
-    """Roll ``source`` bars up to ``target`` buckets per symbol, counting the source bars in each.
+def resample(bars: DataFrame, source: str = "1m", target: str = "1h", sums: Sequence[str] = ("volume",)) -> DataFrame:
+    """Roll ``source`` bars up to ``target`` buckets per symbol, counting the source bars in each and adding up ``sums``.
 
     A grouped aggregate on (symbol, bucket): partial aggregation runs before
     the shuffle and a busy symbol spreads over its many buckets.
@@ -66,10 +65,10 @@ def resample(bars: DataFrame, source: str = "1m", target: str = "1h") -> DataFra
             F.max("high").alias("high"),
             F.min("low").alias("low"),
             F.max_by("close", t).alias("close"),
-            F.sum("volume").alias("volume"),
+            *[F.sum(c).alias(c) for c in sums],
             F.count(F.lit(1)).cast("int").alias("bar_count"),
         )
-        .select("symbol", F.lit(target).alias("interval"), "open_time", *BAR_VALUES, "bar_count")
+        .select("symbol", F.lit(target).alias("interval"), "open_time", "open", "high", "low", "close", *sums, "bar_count")
     )
 
 
@@ -125,14 +124,3 @@ def anomalies(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         bars.select(*keys, "open_time", problems.alias("problems"))
         .where(F.size("problems") > 0)
     )
-
-
-def newer_than_held(new_bars: DataFrame, held: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """New bars later than the latest held bar of their series (all of them for unseen series)."""
-    keys = list(keys)
-    last = held.groupBy(*keys).agg(F.max("open_time").alias("_last"))
-    return (
-        new_bars.join(last, keys, "left")
-        .where(F.col("_last").isNull() | (F.col("open_time") > F.col("_last")))
-        .drop("_last")
-    )

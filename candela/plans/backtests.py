@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.config import DEFAULT_GRID_ID, SERIES
-from candela.functions.series import PART
+from candela.functions.series import DEFAULT_CHUNK_ROWS, PART, chunk_window, native, with_context
 from candela.operators import bars as B
 from candela.operators.metrics import METRICS, pnl_histogram as histogram
 from candela.operators.trades import BRACKET, SIZING, bracket_levels, candidates, equity_by_bar
 from candela.plans import market
 from candela.plans.engine import DEFAULT_PARAMS, Backtest, backtest as run_backtest, signals
-from candela.plans.sweep import best_run, expand_grids, grid_runs, sweep_columns
+from candela.plans.sweep import best_run, expand_grids, grid_runs, ranked_combinations, sweep_columns
 from candela.sources import ticks as T
 from candela.sources.tables import read_table
 
@@ -118,9 +118,9 @@ def drawdown_series(spark: SparkSession, folder: str) -> DataFrame:
 def equity_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Bar-to-bar change of realised equity (from the second bar of each series)."""
     eq = _equity(default_backtest(spark, folder)).select(*SERIES, "bar_no", "open_time", "equity")
-    prev = eq.select(*SERIES, (F.col("bar_no") + 1).alias("bar_no"), F.col("equity").alias("_prev"))
-    j = eq.join(prev, [*SERIES, "bar_no"])
-    return j.select(*SERIES, "open_time", (F.try_divide(F.col("equity"), F.col("_prev")) - 1).alias("ret"))
+    before = F.lag("equity").over(chunk_window(SERIES))
+    eq = native(with_context(eq, 1, DEFAULT_CHUNK_ROWS).withColumn("_before", before)).where("bar_no > 1")
+    return eq.select(*SERIES, "open_time", (F.try_divide(F.col("equity"), F.col("_before")) - 1).alias("ret"))
 
 
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,6 +203,13 @@ def best_params(spark: SparkSession, folder: str) -> DataFrame:
     return best_run(m, SERIES).select(*sweep_columns())
 
 
+def common_params(spark: SparkSession, folder: str) -> DataFrame:
+    """The default grid's combinations ranked by how well they do on all hourly series together."""
+    runs = grid_runs(read_table(spark, folder, "param_grids"), DEFAULT_GRID_ID)
+    hourly = market.typed_bars(spark, folder).where(F.col("interval") == "1h")
+    return ranked_combinations(run_backtest(hourly, runs=runs).metrics)
+
+
 def sweep_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Equity and drawdown on every bar of every run of the default sweep."""
     bt = default_sweep(spark, folder)

@@ -18,14 +18,11 @@ from candela.operators.indicators import BAR_COLS, Layout, enrich, family, indic
 from candela.operators.signals import BANDS, band_cross, breakout, trending
 from candela.session import run_folder
 from candela.sources import klines, ticks as T
+from candela.sources.loads import append_newer, held_bars
 from candela.sources.sinks import write_parquet, write_series_csv
 from candela.sources.tables import read_table
 
 P = IndicatorPeriods()
-BAR_SCHEMA = (
-    "symbol string, interval string, open_time timestamp, open double, high double, "
-    "low double, close double, volume double"
-)
 INCREMENT_CUT = "2026-06-20"
 
 
@@ -103,24 +100,11 @@ def bars_resample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bars_increment(spark: SparkSession, folder: str, cut: str = INCREMENT_CUT) -> DataFrame:
-    """Hold the bars of pages landed before ``cut``, then append only newer bars from later pages.
-
-    The held table itself records progress: a rerun reads its latest bar per
-    series, so repeating a load appends nothing and a stopped load resumes.
-    """
-    pg = pages(spark, folder)
-    t = B.utc_midnight(cut)
-    path = run_folder(spark, "bars_increment")
-    write_parquet(klines.bars_from_pages(pg.where(F.col("landed_at") < t)), path, SERIES)
-    append_new_bars(spark, pg.where(F.col("landed_at") >= t), path)
-    return spark.read.schema(BAR_SCHEMA).parquet(path).select(*SERIES, "open_time", *BAR_COLS)
-
-
-def append_new_bars(spark: SparkSession, new_pages: DataFrame, path: str) -> None:
-    """Append the bars of ``new_pages`` that are later than the held table's last bar per series."""
-    held = spark.read.schema(BAR_SCHEMA).parquet(path)
-    fresh = B.newer_than_held(klines.bars_from_pages(new_pages), held)
-    write_parquet(fresh.select(*SERIES, "open_time", *BAR_COLS), path, SERIES)
+    """Hold the bars of pages landed before ``cut``, then load the newer bars of later pages; return the table."""
+    pg, t, table = pages(spark, folder), B.utc_midnight(cut), run_folder(spark, "bars_increment")
+    append_newer(klines.bars_from_pages(pg.where(F.col("landed_at") < t)), table)
+    append_newer(klines.bars_from_pages(pg.where(F.col("landed_at") >= t)), table)
+    return held_bars(spark, table).select(*SERIES, "open_time", *BAR_COLS)
 
 
 # --- ticks --------------------------------------------------------------------
@@ -135,6 +119,12 @@ def bars_from_ticks(spark: SparkSession, folder: str, interval: str = "1h") -> D
     return T.bars_from_ticks(tick_table(spark, folder), interval)
 
 
+def tick_bars_resample(spark: SparkSession, folder: str, interval: str = "1h") -> DataFrame:
+    """One-minute tick bars rolled up to ``interval``."""
+    minutes = T.bars_from_ticks(tick_table(spark, folder), "1m")
+    return B.resample(minutes, "1m", interval, sums=("volume", "trade_count"))
+
+
 def tick_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, repeats and late trades per symbol and day."""
     return T.quality(tick_table(spark, folder))

@@ -22,6 +22,28 @@ DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_TEXT = r"^\s*-?0*\d{1,15}\s*$"
 
 
+# A JSON string, or a number outside strings.
+TOKENS = r'("(?:[^"\\]|\\.)*+")|(-?\d[\d.eE+-]*+)'
+# Payloads that lose something when elements are simply read as text: strings that
+# look like arrays, and numbers whose text is not how Spark would write them.
+DELICATE = r'"\s*\[|[\[,:]\s*-?\d+[.eE]'
+
+
+def page_elements(payload: Column) -> Column:
+    """Each element's items as text, exactly as landed; null for elements that are not arrays.
+
+    Elements are parsed inside the array, before any explode: the parsed
+    fields then come out of the generator, so later checks on them cannot be
+    pushed below it and each element is parsed exactly once.
+    """
+    plain = F.transform(F.from_json(payload, "array<string>"), lambda e: F.from_json(e, "array<string>"))
+    # Quoting every number keeps its text: strings gain an empty string behind them first, and lose it again.
+    quoted = F.regexp_replace(F.regexp_replace(payload, TOKENS, '$1"$2"'), r'("(?:[^"\\]|\\.)*+")""', "$1")
+    items = lambda e: F.when(F.schema_of_variant(e).startswith("ARRAY"), F.try_variant_get(e, "$", "array<string>"))
+    exact = F.when(F.json_array_length(payload).isNotNull(), F.transform(F.from_json(quoted, "array<variant>"), items))
+    return F.when(payload.rlike(DELICATE), exact).otherwise(plain)
+
+
 def page_rows(pages: DataFrame) -> DataFrame:
     """One row per element of every page whose payload is a JSON array.
 
@@ -29,12 +51,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     items as text (null when the element is not an array). Empty arrays,
     objects and unparsable payloads give no rows.
     """
-    # Elements are parsed inside the array, before the explode: the parsed
-    # fields then come out of the generator, so later checks on them cannot
-    # be pushed below it and each element is parsed exactly once.
-    elems = F.from_json(F.col("payload"), "array<string>")
-    parsed = F.transform(elems, lambda e: F.from_json(e, "array<string>"))
-    return pages.select(*PAGE_COLS, F.posexplode(parsed).alias("_p", "fields")).select(
+    return pages.select(*PAGE_COLS, F.posexplode(page_elements(F.col("payload"))).alias("_p", "fields")).select(
         "page_id",
         (F.col("_p") + 1).cast("int").alias("pos"),
         "symbol",
