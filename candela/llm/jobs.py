@@ -13,7 +13,7 @@ from candela.llm.lines import without_repeated_lines
 from candela.llm.minhash import near_duplicates
 from candela.llm.packing import packed_sequences
 from candela.llm.patterns import benchmark_overlap, matched_words
-from candela.llm.quality import quality_verdicts
+from candela.llm.quality import MEASURES, quality_verdicts
 from candela.llm.repeats import repeated_passages
 from candela.llm.search import ranked_documents
 from candela.llm.tables import written
@@ -39,7 +39,7 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text measures and whether its text and its host are good enough."""
-    return quality_verdicts(read_table(spark, folder, "documents"))
+    return quality_verdicts(read_table(spark, folder, "documents")).select("doc_id", *MEASURES, "base_failed", "kept", "host", "host_failure_rate")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:

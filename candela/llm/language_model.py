@@ -15,6 +15,8 @@ from candela.llm.words import NON_SPACE, Words, mix, runs, slices, words
 BACKOFF = 0.4
 # Documents whose ids fall in one stretch of this many ids are scored together.
 BLOCK_IDS = 4000
+# Bytes of text whose n-grams are counted at once.
+SLICE = 4 << 20
 # Bytes of text for each part of the count table.
 PART_BYTES = 8 << 20
 ALL_WORDS = np.uint64(0)
@@ -62,13 +64,14 @@ def backoff_scores(docs: DataFrame, order: int = 2, backoff: float = BACKOFF) ->
     its part, and gets back the total counts of those found more than once.
     """
     parts = max(8, text_bytes(docs) // PART_BYTES)
-    picked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    block = F.expr(f"cast(doc_id as long) div {BLOCK_IDS}").alias("block")
+    picked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), block)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = (np.arange(1, parts) * ((1 << 64) // parts)).astype(np.uint64)
         for batch in batches:
-            block_of = batch.column(0).to_numpy() // BLOCK_IDS
-            for text in slices(batch.column(1), 8 << 20):
+            block_of = batch.column(2).to_numpy()
+            for text in slices(batch.column(1), SLICE):
                 w = words(text, NON_SPACE, lower=True)
                 grams = _grams(w, order)
                 here = block_of[text.first:text.first + len(text)][w.doc]
@@ -139,7 +142,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, backoff: float = BACKOFF) ->
     answers = picked.mapInArrow(ask, "part long, block long, grams binary, counts binary").groupBy("part").applyInArrow(
         answer, "block long, grams binary, totals binary"
     )
-    blocks = picked.withColumn("block", F.floor(F.col("doc_id") / BLOCK_IDS)).groupBy("block")
+    blocks = picked.groupBy("block")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, log_score double, mean_log_score double"
     )

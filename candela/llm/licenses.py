@@ -93,11 +93,14 @@ def license_matches(docs: DataFrame, templates: DataFrame, percent: int = 80) ->
 
     Templates are classed by length, and each class has overlapping windows
     twice as long, so that every occurrence lies whole in one. Only windows
-    that share a shingle with any template are built.
+    that share a shingle with any template are built. They are looked up by
+    their MinHash coordinates alone; shingles are fetched for the few windows
+    that agree with a template in one.
     """
-    shingled = _shingles(templates.select("template_id", "text")).withColumn("shingles", F.array_distinct("shingles"))
-    size = F.size("shingles")
-    known = written(shingled.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(size))).cast("int")), "templates")
+    shingled = _shingles(templates.select("template_id", "text"))
+    span = F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int")
+    known = written(shingled.withColumn("span", span).withColumn("shingles", F.array_distinct("shingles")), "templates")
+    size = F.size("held.shingles")
     spans = known.select("span", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.collect_set("span").alias("spans"))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -107,17 +110,19 @@ def license_matches(docs: DataFrame, templates: DataFrame, percent: int = 80) ->
     starts = hits.select("doc_id", "span", F.explode(F.array(step, step - 1)).alias("step")).where("step >= 0").distinct()
     starts = written(starts.groupBy("doc_id").agg(F.collect_list(F.struct("span", "step")).alias("windows")), "windows")
 
-    held = _shingles(texts.join(starts, "doc_id")).select("doc_id", "shingles", F.explode("windows").alias("w"))
-    first = (F.col("w.span") * F.col("w.step")).cast("int")
-    windows = held.select(
-        "doc_id", F.col("w.span").alias("span"), first.alias("first_word"),
-        _once(F.slice("shingles", first + 1, F.col("w.span") * 2)).alias("window"))
-    banded = windows.select("*", F.posexplode(_coordinates("window")).alias("band", "least"))
-    wanted = known.select("template_id", "shingles", "span", F.posexplode(_coordinates("shingles")).alias("band", "least"))
-    retrieved = banded.join(wanted, ["span", "band", "least"]).groupBy("doc_id", "template_id", "first_word").agg(
-        F.first("window").alias("window"), F.first("shingles").alias("shingles"))
-    shared = F.size(F.array_intersect("shingles", "window"))
-    found = retrieved.where(shared * 100 >= size * percent).withColumn("containment", shared / size)
+    def windows(places: DataFrame) -> DataFrame:
+        """The shingles of every window that ``places`` lists for a document."""
+        cut = _shingles(texts.join(places, "doc_id")).select("doc_id", "shingles", F.explode("windows").alias("w"))
+        first = (F.col("w.span") * F.col("w.step")).cast("int")
+        return cut.select("doc_id", "w.*", _once(F.slice("shingles", first + 1, F.col("w.span") * 2)).alias("window"))
+
+    banded = windows(starts).select("doc_id", "span", "step", F.posexplode(_coordinates("window")).alias("band", "least"))
+    wanted = known.select("template_id", "span", F.posexplode(_coordinates("shingles")).alias("band", "least"))
+    retrieved = written(banded.join(wanted, ["span", "band", "least"]).select("doc_id", "span", "step", "template_id").distinct(), "windows")
+    again = retrieved.select("doc_id", "span", "step").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("span", "step")).alias("windows"))
+    pairs = retrieved.join(windows(again), ["doc_id", "span", "step"]).join(known.drop("span").alias("held"), "template_id")
+    containment = F.size(F.array_intersect("held.shingles", "window")) / size
+    found = pairs.select("doc_id", "template_id", containment.alias("containment"), (F.col("span") * F.col("step")).cast("int").alias("first_word"))
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("back"))).alias("best")
-    return found.groupBy("doc_id", "template_id").agg(best).select(
+    return found.where(F.col("containment") * 100 >= percent).groupBy("doc_id", "template_id").agg(best).select(
         "doc_id", "template_id", "best.containment", (-F.col("best.back")).alias("first_word"))

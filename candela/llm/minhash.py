@@ -133,7 +133,8 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    named = pairs.select(F.col("a").alias("doc_id")).distinct().unionAll(pairs.select("b").distinct())
+    # Once written, few enough ids are seen to be so, and are sent to the texts instead of these to them.
+    named = written(pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct(), "named")
     held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     held = written(held.join(named, "doc_id", "left_semi").mapInArrow(sets, "id long, shingles binary"), "shingles")
     return (

@@ -35,6 +35,15 @@ def test_scores_equal_plain_counting(spark, order):
         assert (r.mean_log_score is None) == (not words)
 
 
+def test_scores_do_not_depend_on_ids(spark):
+    texts = [r[1] for r in invented_documents(n=40)]
+    scored = lambda ids: {r.doc_id: (r.n_words, r.log_score) for r in backoff_scores(
+        spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"), 3).collect()}
+    small, large = range(len(texts)), [(k * 0x9E3779B97F4A7C15) % (1 << 63) - (k % 3 == 0) * (1 << 62) for k in range(len(texts))]
+    few, many = scored(small), scored(large)
+    assert [many[k] for k in large] == [(few[k][0], pytest.approx(few[k][1])) for k in small]
+
+
 def test_known_pairs_in_a_new_order_score_less(spark, tmp_path):
     texts = ["a b x", "a b x", "c b d", "c b d", "a b x", "a b d"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))

@@ -24,6 +24,31 @@ def test_partial_copies_need_four_fifths(spark):
     assert {r.doc_id for r in found} == {k for k in range(len(words)) if 100 * (shingles - k) >= 80 * shingles}
 
 
+def test_equals_comparing_every_window(spark):
+    """Templates that repeat themselves fill more words than they have distinct shingles."""
+    rng = random.Random(3)
+    phrase, rest = invented_words(rng, 12), invented_words(rng, 40)
+    templates = {"repeats": phrase * 3 + rest[:20] + phrase * 2, "plain": rest, "short": rest[5:10]}
+    rows = []
+    for k in range(60):
+        words = list(templates[("repeats", "plain")[k % 2]])
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = "edited"
+        rows.append((k, " ".join(invented_words(rng, rng.randrange(150)) + words + invented_words(rng, 40)), None, None, None))
+    runs = lambda words: [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+    certain, possible = set(), set()
+    for doc, text, *_ in rows:
+        found = runs(text.split())
+        for name, words in templates.items():
+            wanted, size = set(runs(words)), len(words) - 4
+            share = lambda length: max(len(wanted & set(found[k:k + length])) for k in range(len(found))) / len(wanted)
+            certain |= {(doc, name)} if share(size) >= 0.8 else set()
+            possible |= {(doc, name)} if share(4 * size) >= 0.8 else set()
+    known = spark.createDataFrame([(name, " ".join(words)) for name, words in templates.items()], "template_id string, text string")
+    got = {(r.doc_id, r.template_id) for r in license_matches(spark.createDataFrame(rows, SCHEMA), known).collect()}
+    assert certain <= got <= possible and len(certain) > 40
+
+
 def test_usual_wordings_and_full_texts(spark):
     # Notices made up for the test.
     wordings = {
