@@ -2,15 +2,14 @@
 
 Each job takes the session and the folder holding the input tables and
 returns a DataFrame. Jobs that must leave tables behind (rejects,
-quarantine, bar tables, per-series CSV files) write them under a fresh
-folder of the shared work root before returning.
+quarantine, bar tables) write them under a fresh folder of the shared work
+root before returning.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from candela.config import SERIES, IndicatorPeriods
 from candela.operators import bars as B
@@ -19,7 +18,7 @@ from candela.operators.signals import BANDS, band_cross, breakout, trending
 from candela.session import run_folder
 from candela.sources import klines, ticks as T
 from candela.sources.loads import append_newer, held_bars
-from candela.sources.sinks import write_parquet, write_series_csv
+from candela.sources.sinks import write_parquet
 from candela.sources.tables import read_table
 
 P = IndicatorPeriods()
@@ -174,19 +173,6 @@ def latest_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return latest_enriched_bars(typed_bars(spark, folder))
 
 
-def fetch_enrich_save(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages to typed bars to enriched bars, one CSV per series; rejects and bad rows set aside."""
-    pg = pages(spark, folder)
-    root = run_folder(spark, "fetch_enrich_save")
-    write_parquet(klines.rejects(pg), f"{root}/rejects")
-    write_parquet(klines.bad_rows(klines.page_rows(pg)), f"{root}/bad_rows")
-    enriched = indicators_all(klines.bars_from_pages(pg))
-    path = write_series_csv(enriched, f"{root}/csv")
-    data_cols = [f for f in enriched.schema.fields if f.name not in SERIES]
-    back = spark.read.option("header", True).schema(StructType(data_cols)).csv(path)
-    return back.select(*SERIES, "open_time", *BAR_COLS, *indicator_columns(P))
-
-
 # --- signals --------------------------------------------------------------------
 
 def _signal_frame(spark: SparkSession, folder: str, families=None) -> DataFrame:

@@ -24,8 +24,9 @@ from candela.operators.trades import BRACKET, SIZING, equity_by_bar
 from candela.plans import market
 from candela.plans.engine import DEFAULT_PARAMS, Backtest, backtest
 from candela.plans.sweep import GRID_LISTS, best_run, sweep_columns
-from candela.session import checkpoint, work_root
+from candela.session import checkpoint, run_folder, work_root
 from candela.sources import klines
+from candela.sources.sinks import write_parquet
 
 START, END = "2026-04-01", "2026-06-28"
 DEFAULT_GRID = {
@@ -124,6 +125,18 @@ def fetch_symbol_range(
     return save_run(enriched, results or f"{work_root(spark)}/series", _stamp(), "csv")
 
 
+def fetch_enrich_save(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """All pages to typed bars to enriched bars, one CSV per series; rejects and bad rows set aside.
+
+    The files lie beside those of :func:`fetch_symbol_range`, and of each series the newest counts.
+    """
+    pages, aside = market.pages(spark, folder), run_folder(spark, "fetch_enrich_save")
+    write_parquet(klines.rejects(pages), f"{aside}/rejects")
+    write_parquet(klines.bad_rows(klines.page_rows(pages)), f"{aside}/bad_rows")
+    enriched = indicators_all(klines.bars_from_pages(pages)).select(*SERIES, "open_time", *BAR_COLS, *indicator_columns())
+    return save_run(enriched, results or f"{work_root(spark)}/series", _stamp(), "csv")
+
+
 def saved_series(spark: SparkSession, schema: StructType, results: str) -> DataFrame:
     """The rows of every series' newest saved file."""
     every = read_saved(spark, results, schema, "csv")

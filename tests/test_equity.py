@@ -108,3 +108,5 @@ def test_one_series_is_saved_and_superseded(spark, folder, tmp_path):
     assert alone[0].open_time >= bars["open_time"][0] and alone[0].sma20 is None and alone[19].sma20 is not None
     assert saved.fetch_symbol_range(spark, folder, "NOSUCH", results=results).count() == 0
     assert sorted(saved.saved_series(spark, late.schema, results).collect()) == sorted(alone)
+    everything = saved.fetch_enrich_save(spark, folder, results)
+    assert saved.saved_series(spark, late.schema, results).count() == everything.count() > len(bars)
