@@ -26,6 +26,7 @@ ANCHOR = 24
 SEPARATOR = 0xFF
 # Text that a task indexes at once, and the most segments of one anchor that it takes.
 INDEX_BYTES = 4 << 20
+EARLY_STEPS = 12
 GROUP_SEGMENTS = 20_000
 
 
@@ -60,46 +61,76 @@ def segments(text: Text, length: int) -> tuple[np.ndarray, ...]:
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``data`` sorted by the ``depth`` bytes or more that follow, by prefix doubling."""
+    """Positions of ``data`` sorted by the ``depth`` bytes or more that follow, by prefix doubling.
+
+    After the first eight bytes only rows that still tie are sorted on, inside the slots that they share.
+    """
     n = len(data)
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k:k + n]
-    done = 8
+    order = np.argsort(key, kind="stable")
+    key, moved, slots, done = key[order], order, np.arange(n), 8
+    rank = np.zeros(n + 2 * depth, np.uint64)  # the first slot of each row's ties, from 1; 0 beyond the end
     while True:
-        order = np.argsort(key, kind="stable")
-        changes = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
-        if done >= depth or changes[-1] == n - 1:
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        rank[moved] = np.maximum.accumulate(np.where(new, slots, 0)) + 1
+        slots = slots[~(new & np.append(new[1:], True))]
+        if done >= depth or not len(slots):
             return order
-        rank = np.zeros(n + done, np.uint64)
-        rank[order] = changes + 1
-        key = (rank[:n] << np.uint64(32)) | rank[done:done + n]
+        rows = order[slots]
+        key = (rank[rows] << np.uint64(32)) | rank[rows + done]
+        by = np.argsort(key, kind="stable")
+        key, moved = key[by], rows[by]
+        order[slots] = moved
         done *= 2
 
 
+def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``first`` and hold ``size`` numbers, one range after the other."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def common_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``data`` in order, and where in it runs of ``length`` equal first bytes begin.
 
     Works on the Burrows-Wheeler transform alone: if ``x`` is a run of rows
     whose suffixes share their first ``k`` bytes, the rows of ``x`` with byte
     ``c`` before the suffix are, one step back, a run that shares ``k + 1``.
-    Steps go breadth first: after step ``k`` all neighbours with a common
-    prefix under ``k`` bytes are apart, only the others go on, and the search
-    stops at ``length``.
+    So two neighbours come apart one step after any of the rows between the
+    two they stem from. Steps go breadth first, by increasing common prefix,
+    and stop at ``length``. The first steps, in which most rows come apart,
+    look at all rows still open; the later ones only at those that wait for a
+    row of the step before.
     """
     order = suffix_order(data, length + 1)
+    n = len(order)
     before = data[order - 1]  # the transform
     back = np.argsort(before, kind="stable")  # row of the suffix one byte shorter, by row
     head = before[back]
-    apart = np.zeros(len(order), bool)
-    apart[0] = True
-    open_rows = np.arange(1, len(order))
-    for _ in range(length):
-        run = np.cumsum(apart)
-        split = (head[open_rows] != head[open_rows - 1]) | (run[back[open_rows]] != run[back[open_rows - 1]])
-        apart[open_rows[split]] = True
-        open_rows = open_rows[~split]
+    rows = np.flatnonzero(head[1:] == head[:-1]) + 1
+    apart = np.ones(n, bool)
+    apart[rows] = False
+    first, last = back[rows - 1] + 1, back[rows]
+    place, closed = np.zeros(n, np.int64), np.flatnonzero(apart)
+    early = min(EARLY_STEPS, length)
+    for _ in range(1, early):
+        place[rows] = np.arange(len(rows))
+        whole = ~(apart[first] | apart[last]) & (place[last] - place[first] == last - first)
+        closed = rows[~whole]
+        apart[closed] = True
+        rows, first, last = rows[whole], first[whole], last[whole]
+    size = last - first + 1
+    on = _spread(first, size)
+    waiting = np.repeat(rows, size)[np.argsort(on, kind="stable")]
+    edges = np.concatenate([[0], np.cumsum(np.bincount(on, minlength=n))])
+    for _ in range(early, length):
+        reached = waiting[_spread(edges[closed], edges[closed + 1] - edges[closed])]
+        closed = np.unique(reached[~apart[reached]])
+        if not len(closed):
+            break
+        apart[closed] = True
     return order, apart
 
 

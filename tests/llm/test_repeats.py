@@ -58,3 +58,23 @@ def test_rows_part_where_prefixes_end():
 
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_runs_share_their_first_bytes(monkeypatch):
+    """Places are in one run just if the same bytes begin there, however many steps look at all rows."""
+    import numpy as np
+
+    from candela.llm import repeats
+
+    rng = np.random.default_rng(5)
+    for _ in range(150):
+        n, letters, length = rng.integers(1, 300), rng.integers(1, 5), int(rng.integers(1, 30))
+        monkeypatch.setattr(repeats, "EARLY_STEPS", int(rng.integers(1, 15)))
+        data = rng.integers(97, 97 + letters, n).astype(np.uint8)
+        data = np.append(np.where(rng.random(n) < 0.01, repeats.SEPARATOR, data).astype(np.uint8), np.uint8(repeats.SEPARATOR))
+        order, apart = repeats.common_windows(data, length)
+        run = np.empty(len(order), int)
+        run[order] = np.cumsum(apart)
+        text = data.tobytes()
+        windows = [(text[k:k + length], run[k]) for k in range(len(text) - length + 1) if repeats.SEPARATOR not in text[k:k + length]]
+        assert len(set(windows)) == len({w for w, _ in windows}) == len({r for _, r in windows})
