@@ -30,8 +30,8 @@ EARLY_STEPS = 12
 GROUP_SEGMENTS = 20_000
 
 
-def segments(text: Text, length: int) -> tuple[np.ndarray, ...]:
-    """Document, first window, number of windows, anchor hash and content hash of every segment."""
+def segments(text: Text, length: int, whole: bool = True) -> tuple[np.ndarray, ...]:
+    """Document, first window, number of windows, anchor hash and content hash (0 unless ``whole``) of every segment."""
     data, n = text.data, len(text.data)
     windows = n - length + 1
     none = np.zeros(0, np.int64)
@@ -56,8 +56,10 @@ def segments(text: Text, length: int) -> tuple[np.ndarray, ...]:
     opens = np.flatnonzero(np.concatenate([[True], (np.diff(valid) > 1) | (np.diff(anchor[valid]) != 0)]))
     start, count = valid[opens], np.diff(np.append(opens, len(valid)))
     doc = np.searchsorted(text.ends, start, "right") - 1
-    content = span_hash(data, start, start + count + length - 1)
-    return doc, start - text.ends[doc], count, grams[anchor[start]], mix(content + (anchor[start] - start).astype(np.uint64))
+    content = np.zeros(len(start), np.uint64)
+    if whole:
+        content = mix(span_hash(data, start, start + count + length - 1) + (anchor[start] - start).astype(np.uint64))
+    return doc, start - text.ends[doc], count, grams[anchor[start]], content
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -185,6 +187,11 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                     ["key", "content", "doc_id", "start", "n"],
                 )
 
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in slices(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(segments(text, length, whole=False)[3].view(np.int64))], ["key"])
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by key; those of one key are indexed together."""
         held, size = [], 0
@@ -203,7 +210,8 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
             yield later_windows(pa.Table.from_batches(held), length)
 
     found = texts.mapInArrow(cut, "key long, content long, doc_id long, start long, n long")
-    several = found.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    # Counting anchors apart from the segments is cheaper than writing all segments first.
+    several = texts.select("text").mapInArrow(anchors, "key long").groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     found = written(found.join(several, "key", "left_semi"), "segments")
 
     firsts = found.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
