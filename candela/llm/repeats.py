@@ -25,7 +25,7 @@ ANCHOR = 24
 # Never part of UTF-8 text.
 SEPARATOR = 0xFF
 # Text that a task indexes at once, and the most segments of one anchor that it takes.
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 19
 EARLY_STEPS = 12
 GROUP_SEGMENTS = 20_000
 
