@@ -2,7 +2,7 @@
 
 Splitting a text before a single space that stands between two visible
 characters does not change its ids: the tokenizers used here start a new
-pre-token there. Texts repeat their words far more often than they add new
+pre-token there, as they do between a letter and a stop or a lone line feed. Texts repeat their words far more often than they add new
 ones, so the pieces' ids are kept, and a document's ids are put together from
 them with numpy.
 """
@@ -10,11 +10,14 @@ them with numpy.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 
-from candela.llm.words import Text, span_hash
+from candela.llm.words import Text, byte_class, span_hash
 
+LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
+STOP = byte_class(*((ord(c), ord(c)) for c in ".,;:!?"))
 # Pieces held before the store starts anew; about 100 MB.
 HELD_PIECES = 2_000_000
 
@@ -71,8 +74,14 @@ class Encoder:
         return ids, np.concatenate([[0], ends[closing + np.arange(1, len(closing) + 1)]])
 
 
+@lru_cache(maxsize=2)
+def held_encoder(file: str, end_id: int) -> Encoder:
+    """One encoder for all tasks that a worker process runs, so that later ones know the words of earlier ones."""
+    return Encoder(file, end_id)
+
+
 def pieces(text: Text) -> tuple[np.ndarray, np.ndarray]:
-    """Spans of each document, cut before single spaces between visible characters.
+    """Spans of each document, cut before single spaces between visible characters, and around stops and line feeds after words.
 
     A byte that may belong to a non-ASCII white-space character does not count
     as visible here; that only makes a piece longer.
@@ -84,6 +93,11 @@ def pieces(text: Text) -> tuple[np.ndarray, np.ndarray]:
         before[1:] |= (data[1:-2] >= 0x80) & (data[:-3] >= 0xC3) & (data[:-3] < 0xE0)
         after = (data[2:] > 0x20) & (data[2:] != 0x7F) & ~np.isin(data[2:], (0xC2, 0xE1, 0xE2, 0xE3))
         cut[1:n - 1] = before & (data[1:-1] == 0x20) & after
+        letter, stop = LETTER[data], STOP[data]
+        cut[1:n] |= letter[:-1] & stop[1:]
+        feed = (letter | stop)[:-2] & (data[1:-1] == 0x0A) & letter[2:]
+        cut[1:n - 1] |= feed
+        cut[2:n] |= feed
     cut[text.ends] = True
     cut[n] = False
     start = np.flatnonzero(cut)

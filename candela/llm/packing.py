@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.encoding import Encoder
+from candela.llm.encoding import held_encoder
 from candela.llm.tables import written
 from candela.llm.words import slices
 
@@ -95,7 +95,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     columns = ["part", "sequence", "doc_id", "start", "doc_tokens", "offset", "length", "ids_crc32"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, part = held_encoder(tokenizer, end_id), TaskContext.get().partitionId()
         enders = np.zeros(max(encoder.tokenizer.get_vocab_size(), end_id + 1), bool)
         enders[[i for word, i in encoder.tokenizer.get_vocab().items() if word.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
         held, n_held, names, sizes, skipped, sequence = [], 0, [], [], 0, 0

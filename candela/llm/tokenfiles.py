@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.encoding import Encoder
+from candela.llm.encoding import held_encoder
 from candela.llm.words import slices
 from candela.session import local_path
 
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     os.makedirs(path, exist_ok=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), Encoder(tokenizer, end_id)
+        part, encoder = TaskContext.get().partitionId(), held_encoder(tokenizer, end_id)
         width = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         own, total, rows = f"{path}/.{part}-{uuid.uuid4().hex}", 0, 0
         with open(f"{own}.ids", "wb") as ids_file, open(f"{own}.docs", "wb") as docs_file:

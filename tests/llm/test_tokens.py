@@ -29,7 +29,7 @@ def whole_text_ids(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_encode_like_whole_texts(name):
     rng = random.Random(3)
-    parts = ["a", "The", "été", "don't", "7", "2024", ".", "...", " ", " ", " ", "  ", "\n", "\t", "\r\n", " ", " ",
+    parts = ["a", "The", "été", "don't", "7", "2024", ".", "...", "?", ",", "Go", " ", " ", " ", "  ", "\n", "\t", "\r\n", " ", " ",
              "　", "́", "中文", "𝄞", "Σ", "ας", "\x1f", "\x7f", "\x85", "<|endoftext|>", "#"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(3000)]
     encoder, found = Encoder(tokenizer_file(name), 2), []
