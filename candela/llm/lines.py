@@ -11,10 +11,12 @@ from candela.llm.tables import written
 # Coordinates of a line's MinHash signature. Lines meet if they agree in two
 # that are PARTNER places apart, and are compared if they agree in AGREE of all.
 COORDINATES, BANDS, PARTNER, AGREE = 32, 24, 8, 6
-# Letters of scripts that put no spaces between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Letters of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, Chinese and Japanese.
+# Ranges are looked up much faster than the scripts' names.
+UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u30FF\u31F0-\u31FF"
+            r"\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}")
 # Eight characters from the start of each word; of unspaced scripts, four from each letter.
-FROM_WORDS = rf"(?s)(?=([{UNSPACED}]{{4}}|.{{1,8}}))(?:[{UNSPACED}]|[^ {UNSPACED}]+) ?"
+FROM_WORDS = rf"(?s)(?=([{UNSPACED}]{{4}}|.{{1,8}}))(?:[a-z0]++[^ {UNSPACED}]*+|[{UNSPACED}]|[^ {UNSPACED}]++) ?"
 # Lines of fewer characters than SHORT_LINE have too few words for that: four characters from each place.
 FROM_ALL = r"(?s)(?=(.{1,4}))."
 SHORT_LINE = 20
