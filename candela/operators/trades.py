@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.series import DEFAULT_CHUNK_ROWS, PART, chunk_of, running
@@ -32,6 +32,8 @@ from candela.functions.series import DEFAULT_CHUNK_ROWS, PART, chunk_of, running
 FANOUT_BITS = 6
 LEVELS = 4
 TOP_SALTS = 64
+# Bars that meet the runs of their series together.
+EQUITY_BLOCK = 1024
 BRACKET = ("sl_multiplier", "tp_multiplier")
 SIZING = ("position_size_percent", "initial_balance")
 
@@ -189,28 +191,47 @@ def size_trades(taken: DataFrame, run_keys: Sequence[str], chunk_rows: int = DEF
     )
 
 
-def equity_by_bar(
-    bars: DataFrame,
-    sized: DataFrame,
-    run_keys: Sequence[str],
-) -> DataFrame:
+def equity_by_bar(bars: DataFrame, runs: DataFrame, sized: DataFrame, keys: Sequence[str], run_keys: Sequence[str]) -> DataFrame:
     """Realised equity, running peak and drawdown on every bar of every run.
 
-    ``bars`` holds the run columns, ``bar_no``, ``_part`` and ``open_time``.
-    Equity is the balance after the latest exit at or before the bar, or the
-    initial balance; the peak starts at the initial balance.
+    ``bars`` holds ``keys``, ``bar_no`` and ``open_time``, and ``runs`` one row of run columns
+    for each run that every series has. Equity is the balance after the latest exit at or
+    before the bar, or the initial balance; the peak starts at the initial balance.
+
+    Both change on exit bars alone. Runs therefore meet blocks of ``EQUITY_BLOCK`` bars, and
+    only the joined blocks unfold into bars, so that no bar is shuffled once for each run.
     """
-    run_keys = list(run_keys)
-    ex = sized.where(F.col("_x").isNotNull()).select(
-        *run_keys, F.col("_x").alias("bar_no"), F.col("balance_after").alias("_bal")
-    )
-    b = bars.join(ex, [*run_keys, "bar_no"], "left")
-    b = running(b, run_keys, "_bal", "_last", "last")
-    b = b.withColumn("equity", F.coalesce(F.col("_last"), F.col("initial_balance")))
-    b = running(b, run_keys, "equity", "_pk", "max")
-    peak = F.greatest(F.col("_pk"), F.col("initial_balance"))
+    keys, run_keys = list(keys), list(run_keys)
+    block = lambda pos: chunk_of(F.col(pos), EQUITY_BLOCK).alias("_blk")
+    times = bars.groupBy(*keys, block("bar_no")).agg(F.array_sort(F.collect_list(F.struct("bar_no", "open_time"))).alias("_bars"))
+    exits = sized.where(F.col("_x").isNotNull() & F.col("balance_after").isNotNull()).withColumn(PART, chunk_of(F.col("seq"), DEFAULT_CHUNK_ROWS))
+    exits = running(exits, run_keys, "balance_after", "_pk", "max", pos="seq")
+    state = F.struct(F.col("_x").alias("_at"), F.col("balance_after").alias("_eq"), F.greatest("_pk", "initial_balance").alias("_pk"))
+    changes = exits.groupBy(*run_keys, block("_x")).agg(F.array_sort(F.collect_list(state)).alias("_new"))
+    grid = bars.select(*keys, block("bar_no")).distinct().crossJoin(F.broadcast(runs)).join(changes, [*run_keys, "_blk"], "left")
+    # A block starts as the last one with an exit ended.
+    earlier = Window.partitionBy(*run_keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.last(F.element_at("_new", -1), ignorenulls=True).over(earlier)
+    grid = grid.withColumn("_held", held).withColumn("_states", F.concat(
+        F.array(F.struct(
+            (F.col("_blk") * EQUITY_BLOCK + 1).alias("_at"), F.coalesce("_held._eq", "initial_balance").alias("_eq"),
+            F.coalesce("_held._pk", "initial_balance").alias("_pk"),
+        )),
+        F.coalesce("_new", F.array().cast(changes.schema["_new"].dataType)),
+    ))
+    # Series without a name keep their bars.
+    same = reduce(lambda a, b: a & b, (F.col(f"g.{k}").eqNullSafe(F.col(f"t.{k}")) for k in [*keys, "_blk"]))
+    joined = grid.alias("g").join(times.alias("t"), same).select(*(F.col(f"g.{c}") for c in [*run_keys, "_blk", "_states"]), "_bars")
+
+    def lasting(s: Column, k: Column) -> Column:
+        """A state with the bars from its start to that of the next one."""
+        until = F.coalesce(F.get("_states", k + 1)["_at"], (F.col("_blk") + 1) * EQUITY_BLOCK + 1)
+        first = s["_at"] - F.col("_blk") * EQUITY_BLOCK
+        some = F.slice("_bars", first.cast("int"), (until - s["_at"]).cast("int"))
+        return F.struct(s["_eq"].alias("equity"), s["_pk"].alias("running_peak"), some.alias("_some"))
+
     return (
-        b.withColumn("running_peak", peak)
+        joined.select(*run_keys, F.inline(F.transform("_states", lasting)))
+        .select(*run_keys, "equity", "running_peak", F.inline("_some"))
         .withColumn("drawdown", (F.col("equity") - F.col("running_peak")) / F.col("running_peak"))
-        .drop("_bal", "_last", "_pk")
     )

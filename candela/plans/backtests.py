@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.config import DEFAULT_GRID_ID, SERIES
-from candela.functions.series import DEFAULT_CHUNK_ROWS, PART, chunk_window, native, with_context
+from candela.functions.series import DEFAULT_CHUNK_ROWS, chunk_window, native, with_context
 from candela.operators import bars as B
 from candela.operators.metrics import METRICS, pnl_histogram as histogram
-from candela.operators.trades import BRACKET, SIZING, bracket_levels, candidates, equity_by_bar
+from candela.operators.trades import BRACKET, SIZING, bracket_levels, candidates
 from candela.plans import market
-from candela.plans.engine import DEFAULT_PARAMS, Backtest, backtest as run_backtest, signals
+from candela.plans.engine import DEFAULT_PARAMS, Backtest, backtest as run_backtest, equity, signals
 from candela.plans.sweep import best_run, expand_grids, grid_runs, ranked_combinations, sweep_columns
 from candela.sources import ticks as T
 from candela.sources.tables import read_table
@@ -97,27 +97,20 @@ def open_positions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _equity(bt: Backtest) -> DataFrame:
-    bars = bt.sig.select(*bt.keys, "bar_no", PART, "open_time").withColumns(
-        {k: F.lit(DEFAULT_PARAMS[k]) for k in (*BRACKET, *SIZING)}
-    )
-    return equity_by_bar(bars, bt.sized, bt.run_keys)
-
-
 def equity_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Realised balance and drawdown on every bar."""
-    return _equity(default_backtest(spark, folder)).select(*SERIES, "open_time", "equity", "drawdown")
+    return equity(default_backtest(spark, folder)).select(*SERIES, "open_time", "equity", "drawdown")
 
 
 def drawdown_series(spark: SparkSession, folder: str) -> DataFrame:
     """Equity, its running peak and the drop below it on every bar."""
-    eq = _equity(default_backtest(spark, folder))
+    eq = equity(default_backtest(spark, folder))
     return eq.select(*SERIES, "open_time", "equity", "running_peak", "drawdown")
 
 
 def equity_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Bar-to-bar change of realised equity (from the second bar of each series)."""
-    eq = _equity(default_backtest(spark, folder)).select(*SERIES, "bar_no", "open_time", "equity")
+    eq = equity(default_backtest(spark, folder)).select(*SERIES, "bar_no", "open_time", "equity")
     before = F.lag("equity").over(chunk_window(SERIES))
     eq = native(with_context(eq, 1, DEFAULT_CHUNK_ROWS).withColumn("_before", before)).where("bar_no > 1")
     return eq.select(*SERIES, "open_time", (F.try_divide(F.col("equity"), F.col("_before")) - 1).alias("ret"))
@@ -214,9 +207,7 @@ def sweep_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Equity and drawdown on every bar of every run of the default sweep."""
     bt = default_sweep(spark, folder)
     runs = grid_runs(read_table(spark, folder, "param_grids"), DEFAULT_GRID_ID)
-    bars = bt.sig.select(*SERIES, "bar_no", PART, "open_time").crossJoin(F.broadcast(runs))
-    eq = equity_by_bar(bars, bt.sized, bt.run_keys)
-    return eq.select(*SERIES, "combo_id", "open_time", "equity", "drawdown")
+    return equity(bt, runs).select(*SERIES, "combo_id", "open_time", "equity", "drawdown")
 
 
 def grid_sweeps(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from candela.config import DEFAULT_RISK, DEFAULT_SYMBOL, GRID_FALLBACK, SERIES
-from candela.functions.series import PART
 from candela.operators.bars import select_range
 from candela.operators.indicators import BAR_COLS, indicator_columns, indicators_all
 from candela.operators.metrics import METRICS, pnl_histogram
-from candela.operators.trades import BRACKET, SIZING, equity_by_bar
 from candela.plans import market
-from candela.plans.engine import DEFAULT_PARAMS, Backtest, backtest
+from candela.plans.engine import DEFAULT_PARAMS, Backtest, backtest, equity
 from candela.plans.sweep import GRID_LISTS, best_run, sweep_columns
 from candela.session import checkpoint, run_folder, work_root
 from candela.sources import klines
@@ -55,8 +53,7 @@ def read_saved(spark: SparkSession, path: str, schema: StructType, kind: str) ->
 
 def saved_equity(bt: Backtest, params: Mapping[str, float]) -> DataFrame:
     """Equity and drawdown on every bar of a run with one parameter set."""
-    bars = bt.sig.select(*SERIES, "bar_no", PART, "open_time").withColumns({k: F.lit(float(params[k])) for k in (*BRACKET, *SIZING)})
-    return equity_by_bar(bars, bt.sized, bt.run_keys).select(*SERIES, "open_time", "equity", "drawdown")
+    return equity(bt, params).select(*SERIES, "open_time", "equity", "drawdown")
 
 
 def backtest_and_save(

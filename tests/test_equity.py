@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from candela.operators.trades import EQUITY_BLOCK, equity_by_bar
 from candela.plans import backtests, market, saved
 from candela.plans.sweep import best_run, ranked_combinations
 from tests.plain import plain_trades, sequential_backtest
@@ -110,3 +111,25 @@ def test_one_series_is_saved_and_superseded(spark, folder, tmp_path):
     assert sorted(saved.saved_series(spark, late.schema, results).collect()) == sorted(alone)
     everything = saved.fetch_enrich_save(spark, folder, results)
     assert saved.saved_series(spark, late.schema, results).count() == everything.count() > len(bars)
+
+
+def test_bars_are_not_shuffled_for_each_run(spark):
+    """Exits lie on both sides of a block's edge, and one block has none."""
+    n = 3 * EQUITY_BLOCK + 7
+    exits = {5: 90.0, EQUITY_BLOCK: 120.0, EQUITY_BLOCK + 1: 60.0, n: 130.0}
+    bars = spark.range(1, n + 1).selectExpr("'A' AS symbol", "id AS bar_no", "timestamp_seconds(id) AS open_time")
+    runs = spark.createDataFrame([(1, 100.0), (2, 50.0)], "combo_id bigint, initial_balance double")
+    sized = spark.createDataFrame(
+        [("A", 1, 100.0, k + 1, x, b) for k, (x, b) in enumerate(exits.items())] + [("A", 1, 100.0, 9, None, None)],
+        "symbol string, combo_id bigint, initial_balance double, seq int, _x bigint, balance_after double")
+    found = equity_by_bar(bars, runs, sized, ["symbol"], ["symbol", "combo_id", "initial_balance"])
+    want, now, peak = {}, 100.0, 100.0
+    for k in range(1, n + 1):
+        now = exits.get(k, now)
+        peak = max(peak, now)
+        want[1, k], want[2, k] = (now, peak, (now - peak) / peak), (50.0, 50.0, 0.0)
+    rows = found.collect()
+    assert len(rows) == 2 * n
+    assert {(r.combo_id, r.bar_no): (r.equity, r.running_peak, r.drawdown) for r in rows} == want
+    unfolded = found._jdf.queryExecution().optimizedPlan().toString().split("Generate inline")[0]
+    assert not any(step in unfolded for step in ("Join", "Window", "Aggregate"))
