@@ -33,3 +33,14 @@ def test_text_of_a_bar_is_no_bar(spark):
     pages = spark.createDataFrame(rows, "page_id long, symbol string, interval string, landed_at timestamp, payload string")
     assert klines.bars_from_pages(pages).count() == 0
     assert [r.reason for r in klines.bad_rows(klines.page_rows(pages)).collect()] == ["shape"]
+
+
+def test_one_parse_serves_bars_and_bad_elements(spark):
+    bar = [1735689600000, "1", "2", "0.5", "1.5", "10", 0, "0", 1, "0", "0", "0"]
+    payload = json.dumps([bar, bar[:5], [*bar[:4], "none", *bar[5:]], "text"])
+    rows = [(1, "S", "1h", dt.datetime(2025, 1, 2), payload), (2, "S", "7h", dt.datetime(2025, 1, 2), payload), (3, None, "1h", None, "{}")]
+    pages = spark.createDataFrame(rows, "page_id long, symbol string, interval string, landed_at timestamp, payload string")
+    found, elements = klines.judged_elements(klines.page_rows(pages)), klines.page_rows(pages)
+    for part, want in ((found.where("reason is not null"), klines.bad_rows(elements)), (found.where("reason is null"), klines.typed_elements(elements))):
+        kept = sorted(map(tuple, part.select(*want.columns).collect()))
+        assert kept == sorted(map(tuple, want.collect())) and len(kept) in (2, 6)
