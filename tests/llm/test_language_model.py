@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from candela.llm import language_model
 from candela.llm.language_model import backoff_scores
 from candela.llm.jobs import document_model_scores
+from candela.llm.tables import written
 from tests.llm.samples import SCHEMA, invented_documents
 
 
@@ -53,3 +55,18 @@ def test_known_pairs_in_a_new_order_score_less(spark, tmp_path):
 
 def test_empty_table(spark):
     assert backoff_scores(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_ngrams_are_sent_in_shares(spark, monkeypatch):
+    """Shares together hold every n-gram's answer once, and none of them holds most."""
+    tables = []
+
+    def noted(df, job):
+        tables.append((job, written(df, job)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(language_model, "written", noted)
+    rows = [(r[0] * 150, *r[1:]) for r in invented_documents(n=40)]
+    backoff_scores(spark.createDataFrame(rows, SCHEMA), 2).count()
+    sizes = [sum(len(r.grams) for r in t.collect()) for job, t in tables if job == "ngrams"]
+    assert len(sizes) > 1 and 0 < max(sizes) < 0.7 * sum(sizes)
