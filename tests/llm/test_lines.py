@@ -1,6 +1,8 @@
 import random
+from pathlib import Path
 
 from candela.llm.lines import LONG_LINE, without_repeated_lines
+from candela.session import local_path, work_root
 from tests.llm.samples import SCHEMA, invented_documents, invented_words
 
 
@@ -77,3 +79,11 @@ def test_long_lines_are_compared_alike_on_both_sides_of_a_limit(spark):
 
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
+
+
+def test_spent_signatures_and_bands_leave_the_disk(spark):
+    tables = lambda: {p for job in ("signatures", "bands") for p in Path(local_path(work_root(spark)), job).glob("run-*")}
+    before = tables()
+    line = "one line that stands in both of these texts"
+    assert cleaned(spark, [(1, line, None, None, None), (2, line, None, None, None)]) == {1: (line, 0), 2: ("", 1)}
+    assert tables() == before
