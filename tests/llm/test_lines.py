@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 
+from candela.llm.edits import edits_within
 from candela.llm.lines import LONG_LINE, without_repeated_lines
 from candela.session import local_path, work_root
 from tests.llm.samples import SCHEMA, invented_documents, invented_words
@@ -77,6 +78,39 @@ def test_long_lines_are_compared_alike_on_both_sides_of_a_limit(spark):
     assert {k: n for k, (_, n) in found.items()} == {k: int(k >= 10) for k in found}
 
 
+def test_long_lines_are_compared_in_characters(spark):
+    rng, rows = random.Random(12), []
+    for k, size in enumerate((LONG_LINE - 100, 2 * LONG_LINE, 9 * LONG_LINE)):
+        words = letters_alone(rng, size // 8)
+        # One letter in every third word: a third of the words, but few of the characters.
+        typos = [w[:-1] + "z" if n % 3 == 0 else w for n, w in enumerate(words)]
+        # Few words, but much longer ones: over a fifth of the characters.
+        longer = [w + "x" * 30 if n % 13 == 0 else w for n, w in enumerate(words)]
+        rows += [(10 * i + k, " ".join(text), None, None, None) for i, text in enumerate((words, typos, longer))]
+    found = cleaned(spark, rows)
+    assert {k: n for k, (_, n) in found.items()} == {k: int(10 <= k < 20) for k in found}
+
+
+def test_edits_within_a_limit():
+    def distance(x, y):
+        row = list(range(len(y) + 1))
+        for i, c in enumerate(x, 1):
+            above, row = row, [i]
+            for j, d in enumerate(y, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (c != d)))
+        return row[-1]
+
+    rng = random.Random(13)
+    pairs = [["".join(rng.choices("abc", k=rng.randint(0, 14))) for _ in "xy"] for _ in range(1500)]
+    # Far enough apart for more than one band.
+    text = "".join(rng.choices("abcdefgh", k=600))
+    pairs += [[text, "".join(c for c in text if rng.random() > share)] for share in (0.05, 0.15, 0.3)]
+    for x, y in pairs:
+        true = distance(x, y)
+        for limit in {0, 1, 3, 9, max(true - 1, 0), true, true + 1, 70}:
+            assert edits_within(x, y, limit) == (true <= limit), (x, y, limit)
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == {}
 
